@@ -78,7 +78,7 @@ def los_summary(cohort: DataFrame, approx_accuracy: int | None = None) -> DataFr
     )
     if approx_accuracy is None:
         med = exact_quantiles(
-            cohort.select(F.lit(1).alias("__g"), "los"), "__g", "los", [0.5], ["median"]
+            cohort.select(F.lit(1).alias("__g"), "los"), ["__g"], "los", [0.5], ["median"]
         ).select(rnd("median", 2).alias("median_icu_los"))
         base = _attach_one_row(base, med)
     return base.select("mean_icu_los", "median_icu_los", "min_icu_los", "max_icu_los")

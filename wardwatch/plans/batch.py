@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardwatch.operators import cohorts, outcomes, quality, risk
+from wardwatch.operators import cohorts, outcomes, profiling, quality, reporting, risk, versions
 from wardwatch.sources.tables import CLINICAL_TABLES, read_table, read_tables
 
 
@@ -310,3 +310,111 @@ def risk_holdout_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     oe = risk.observed_expected(scored, ["split"])
     conc = risk.c_statistic(scored, ["split"]).select("split", risk.rnd_col("c_statistic", 3).alias("c_statistic"))
     return oe.join(conc, ["split"], "left").orderBy("split")
+
+
+# --- profiling ----------------------------------------------------------------------------
+
+
+def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.table_shape(read_tables(spark, tables_dir, CLINICAL_TABLES))
+
+
+def table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.table_preview(read_table(spark, tables_dir, "admissions"), ["hadm_id", "admittime", "dischtime"])
+
+
+def table_structure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.table_structure(read_tables(spark, tables_dir, CLINICAL_TABLES))
+
+
+def column_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.column_summary(read_tables(spark, tables_dir, CLINICAL_TABLES))
+
+
+def column_summary_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.column_summary(read_tables(spark, tables_dir, CLINICAL_TABLES), approx_accuracy=10_000)
+
+
+def value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.value_counts(read_table(spark, tables_dir, "diagnoses"), "icd_version")
+
+
+def outcome_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.outcome_status(read_table(spark, tables_dir, "admissions"))
+
+
+# --- re-delivered admissions ----------------------------------------------------------------
+
+
+def admissions_deduplicated(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Drop exact re-deliveries and write the de-duplicated admissions as Parquet."""
+    from wardwatch.session import output_dir
+
+    path = f"{(out_dir or output_dir(spark)).rstrip('/')}/admissions_deduplicated"
+    versions.drop_exact_copies(read_table(spark, tables_dir, "admissions")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def admissions_current_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return versions.current_versions(read_table(spark, tables_dir, "admissions"))
+
+
+def admissions_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge yearly deliveries of admissions into a keyed target, in year order.
+
+    Deliveries are the admissions of one calendar year of admittime.  The
+    list of years (bounded by the calendar) is the only thing collected.
+    After each delivery the target is written as a new Parquet version, which
+    cuts the lineage and lets a failed run restart from the last version.
+    """
+    from pyspark.sql import functions as F
+
+    from wardwatch.session import output_dir
+
+    root = f"{(out_dir or output_dir(spark)).rstrip('/')}/admissions_upsert"
+    admissions = read_table(spark, tables_dir, "admissions").withColumn("__year", F.year("admittime"))
+    years = [r[0] for r in admissions.select("__year").distinct().orderBy("__year").collect()]
+    target = spark.createDataFrame([], read_table(spark, tables_dir, "admissions").schema)
+    for i, year in enumerate(years):
+        delivery = admissions.where(F.col("__year") == year).drop("__year")
+        merged = versions.merge_delivery(target, delivery, "hadm_id")
+        path = f"{root}/version={i:05d}"
+        merged.write.mode("overwrite").parquet(path)
+        target = spark.read.parquet(path)
+    return target
+
+
+# --- report tables --------------------------------------------------------------------------
+
+
+def report_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    missing = quality.missingness_all(read_tables(spark, tables_dir, CLINICAL_TABLES))
+    return reporting.report_completeness(missing, read_table(spark, tables_dir, "audit_notes"))
+
+
+def report_case_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reporting.report_case_profile(case_cohort_final_rows(spark, tables_dir))
+
+
+def report_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    icu = _icu(spark, tables_dir)
+    patients = cohorts.first_row_per_patient(icu)
+    features = risk.risk_features(patients)
+    scored = risk.score(features, risk.fit_logistic(features))
+    oe = risk.observed_expected(scored)
+    return reporting.report_metrics(outcomes.mortality_rate(patients), outcomes.los_summary(icu), oe)
+
+
+def report_breakdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    icu = _icu(spark, tables_dir)
+    patients = cohorts.first_row_per_patient(icu)
+    return reporting.report_breakdowns(
+        outcomes.care_unit_breakdown(icu), outcomes.age_breakdown(patients), outcomes.admission_breakdown(patients)
+    )
+
+
+def report_predictors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    features = _features(spark, tables_dir)
+    fit = risk.fit_logistic(features)
+    limits = risk.confidence_table(spark, risk.profile_limits(features, fit))
+    return reporting.report_predictors(risk.odds_ratio_table(spark, fit), limits)
