@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,6 +44,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if found:
             spark.sparkContext.setCheckpointDir(found)
             found = spark.sparkContext.getCheckpointDir()
+    if not found and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; a private folder serves.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wardwatch-checkpoint-"))
+        found = spark.sparkContext.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir to a shared folder before running audit jobs"
