@@ -1,4 +1,4 @@
-SELECT row_number() OVER (ORDER BY rule_pos, hadm_id, stay_id) AS record_id,
+SELECT row_number() OVER (ORDER BY rule_pos, hadm_id, stay_id, subject_id) AS record_id,
        subject_id, hadm_id, check_type, variable, flag, severity, resolution
 FROM (
   SELECT 0 AS rule_pos, subject_id, hadm_id, stay_id, 'Consistency' AS check_type, 'intime vs admittime' AS variable,
