@@ -38,7 +38,7 @@ def merge_delivery(target: DataFrame, delivery: DataFrame, key: str) -> DataFram
     appended.  Reapplying a delivery leaves the target unchanged.
     """
     incoming = one_row_per_key(delivery, key)
-    kept = target.join(incoming.select(key), [key], "left_anti")
+    kept = target.join(incoming.select(key), [key], "left_anti").select(*target.columns)
     return kept.unionByName(incoming)
 
 

@@ -23,12 +23,11 @@ def _from_text(raw: Column, dtype: T.DataType) -> Column:
     s = F.when((s == F.lit("")) | (s == F.lit(MISSING_TOKEN)), F.lit(None)).otherwise(s)
     if isinstance(dtype, T.StringType):
         return s
+    # NaN marks a missing number; anything else malformed fails the read loudly.
+    s = F.when(F.lower(s) == F.lit("nan"), F.lit(None)).otherwise(s)
     if isinstance(dtype, T.BooleanType):
         u = F.upper(s)
         return F.when(u.isin("TRUE", "T"), F.lit(True)).when(u.isin("FALSE", "F"), F.lit(False))
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        v = s.cast(dtype)
-        return F.when(F.isnan(v), F.lit(None).cast(dtype)).otherwise(v)
     if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
         return F.regexp_replace(s, "Z$", "").cast(dtype)
     return s.cast(dtype)
