@@ -71,37 +71,58 @@ def complete_rows(features: DataFrame, outcome: str = "death", predictors: Seque
     return features.where(cond)
 
 
+def _cached(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """Persist the model rows unless their source is already held in memory or on disk."""
+    if source.is_cached:
+        return rows
+    return rows.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _design(predictors: Sequence[str]) -> list[Column]:
     return [F.lit(1.0)] + [F.col(p).cast("double") for p in predictors]
 
 
 def _sums(rows: DataFrame, betas: Sequence[np.ndarray], outcome: str, predictors: Sequence[str]) -> list[tuple[float, np.ndarray, np.ndarray, int]]:
-    """Log-likelihood, gradient and Hessian at each coefficient vector, in one aggregation."""
+    """Log-likelihood, gradient and Hessian at each coefficient vector, in one aggregation.
+
+    Every row is paired with each candidate vector by exploding a small
+    literal array (a fixed factor of at most ten), so the generated code is
+    the same whatever the coefficient values, and partial aggregation keeps
+    one buffer per candidate in each task.
+    """
     x = _design(predictors)
-    y = F.col(outcome).cast("double")
     k = len(x)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for c, beta in enumerate(betas):
-        eta = x[0] * F.lit(float(beta[0]))
-        for j in range(1, k):
-            eta = eta + x[j] * F.lit(float(beta[j]))
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
-        softplus = F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta)))
-        w = p * (F.lit(1.0) - p)
-        aggs.append(F.sum(y * eta - softplus).alias(f"l{c}"))
-        for j in range(k):
-            aggs.append(F.sum((y - p) * x[j]).alias(f"g{c}_{j}"))
-            for m in range(j, k):
-                aggs.append(F.sum(w * x[j] * x[m]).alias(f"h{c}_{j}_{m}"))
-    row = rows.agg(*aggs).first()
+    candidates = F.array(*[F.array(*[F.lit(float(b)) for b in beta]) for beta in betas])
+    paired = rows.select(
+        F.col(outcome).cast("double").alias("__y"),
+        *[c.alias(f"__x{j}") for j, c in enumerate(x)],
+        F.posexplode(candidates).alias("__c", "__b"),
+    )
+    eta = sum((F.col("__b")[j] * F.col(f"__x{j}") for j in range(1, k)), F.col("__b")[0] * F.col("__x0"))
+    scored = paired.select("__c", "__y", *[f"__x{j}" for j in range(k)], eta.alias("__eta")).select(
+        "__c", "__y", *[f"__x{j}" for j in range(k)], "__eta",
+        (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("__eta")))).alias("__p"),
+        (F.greatest(F.col("__eta"), F.lit(0.0)) + F.log1p(F.exp(-F.abs(F.col("__eta"))))).alias("__softplus"),
+    )
+    resid = F.col("__y") - F.col("__p")
+    weight = F.col("__p") * (F.lit(1.0) - F.col("__p"))
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum(F.col("__y") * F.col("__eta") - F.col("__softplus")).alias("l")]
+    for j in range(k):
+        aggs.append(F.sum(resid * F.col(f"__x{j}")).alias(f"g{j}"))
+        for m in range(j, k):
+            aggs.append(F.sum(weight * F.col(f"__x{j}") * F.col(f"__x{m}")).alias(f"h{j}_{m}"))
+    found = {r["__c"]: r for r in scored.groupBy("__c").agg(*aggs).collect()}
     out = []
     for c in range(len(betas)):
-        g = np.array([row[f"g{c}_{j}"] or 0.0 for j in range(k)])
+        row = found.get(c)
+        if row is None:
+            raise ModelFitError("no complete rows to fit")
+        g = np.array([row[f"g{j}"] for j in range(k)])
         h = np.zeros((k, k))
         for j in range(k):
             for m in range(j, k):
-                h[j, m] = h[m, j] = -(row[f"h{c}_{j}_{m}"] or 0.0)
-        out.append((row[f"l{c}"] or 0.0, g, h, row["n"]))
+                h[j, m] = h[m, j] = -row[f"h{j}_{m}"]
+        out.append((row["l"], g, h, row["n"]))
     return out
 
 
@@ -118,8 +139,7 @@ def fit_logistic(
     ``ModelFitError`` for a single outcome class, singular information
     (collinear predictors) or estimates that diverge (separation).
     """
-    rows = complete_rows(features, outcome, predictors).select(outcome, *predictors)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = _cached(complete_rows(features, outcome, predictors).select(outcome, *predictors), features)
     try:
         counts = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(outcome)).alias("events")).first()
         n, events = counts["n"], counts["events"] or 0
@@ -168,7 +188,8 @@ def fit_logistic(
             iterations=it,
         )
     finally:
-        rows.unpersist()
+        if rows is not features and rows.is_cached:
+            rows.unpersist()
 
 
 def profile_limits(
@@ -186,8 +207,7 @@ def profile_limits(
     All unsolved limits advance together: one aggregation per iteration.
     A limit that runs off to infinity or does not converge is ``None``.
     """
-    rows = complete_rows(features, outcome, predictors).select(outcome, *predictors)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = _cached(complete_rows(features, outcome, predictors).select(outcome, *predictors), features)
     try:
         k = len(fit.coefficients)
         target = fit.loglik - level_chisq / 2.0
@@ -229,7 +249,8 @@ def profile_limits(
             out[term] = (done.get((j, -1)), done.get((j, 1)))
         return out
     finally:
-        rows.unpersist()
+        if rows is not features and rows.is_cached:
+            rows.unpersist()
 
 
 def coefficient_table(spark, fit: LogisticFit) -> DataFrame:

@@ -274,10 +274,21 @@ def risk_odds_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
     return risk.odds_ratio_table(spark, fit)
 
 
+def _fit_with_limits(spark: SparkSession, tables_dir: str):
+    """Fit once and profile all limits over one persisted copy of the model rows."""
+    from pyspark import StorageLevel
+
+    features = risk.complete_rows(_features(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fit = risk.fit_logistic(features)
+        return fit, risk.profile_limits(features, fit)
+    finally:
+        features.unpersist()
+
+
 def risk_confidence_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    features = _features(spark, tables_dir)
-    fit = risk.fit_logistic(features)
-    return risk.confidence_table(spark, risk.profile_limits(features, fit))
+    _, limits = _fit_with_limits(spark, tables_dir)
+    return risk.confidence_table(spark, limits)
 
 
 def risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -359,13 +370,17 @@ def admissions_current_version(spark: SparkSession, tables_dir: str) -> DataFram
     return versions.current_versions(read_table(spark, tables_dir, "admissions"))
 
 
+# Deliveries merged between two written versions of the upsert target.
+UPSERT_WRITE_EVERY = 8
+
+
 def admissions_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge yearly deliveries of admissions into a keyed target, in year order.
 
     Deliveries are the admissions of one calendar year of admittime.  The
     list of years (bounded by the calendar) is the only thing collected.
-    After each delivery the target is written as a new Parquet version, which
-    cuts the lineage and lets a failed run restart from the last version.
+    Every few deliveries the target is written as a new Parquet version,
+    which cuts the lineage and keeps recovery after a lost executor short.
     """
     from pyspark.sql import functions as F
 
@@ -377,10 +392,11 @@ def admissions_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None
     target = spark.createDataFrame([], read_table(spark, tables_dir, "admissions").schema)
     for i, year in enumerate(years):
         delivery = admissions.where(F.col("__year") == year).drop("__year")
-        merged = versions.merge_delivery(target, delivery, "hadm_id")
-        path = f"{root}/version={i:05d}"
-        merged.write.mode("overwrite").parquet(path)
-        target = spark.read.parquet(path)
+        target = versions.merge_delivery(target, delivery, "hadm_id")
+        if (i + 1) % UPSERT_WRITE_EVERY == 0 or i + 1 == len(years):
+            path = f"{root}/version={i:05d}"
+            target.write.mode("overwrite").parquet(path)
+            target = spark.read.parquet(path)
     return target
 
 
@@ -414,7 +430,5 @@ def report_breakdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_predictors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    features = _features(spark, tables_dir)
-    fit = risk.fit_logistic(features)
-    limits = risk.confidence_table(spark, risk.profile_limits(features, fit))
-    return reporting.report_predictors(risk.odds_ratio_table(spark, fit), limits)
+    fit, limits = _fit_with_limits(spark, tables_dir)
+    return reporting.report_predictors(risk.odds_ratio_table(spark, fit), risk.confidence_table(spark, limits))

@@ -81,8 +81,10 @@ def write_outcome_analysis(spark: SparkSession, tables: dict[str, DataFrame], ou
     patients = cohorts.first_row_per_patient(icu).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         features = risk.risk_features(patients).persist(StorageLevel.MEMORY_AND_DISK)
-        fit = risk.fit_logistic(features)
-        limits = risk.profile_limits(features, fit)
+        model_rows = risk.complete_rows(features).persist(StorageLevel.MEMORY_AND_DISK)
+        fit = risk.fit_logistic(model_rows)
+        limits = risk.profile_limits(model_rows, fit)
+        model_rows.unpersist()
         coef = risk.odds_ratio_table(spark, fit).join(risk.confidence_table(spark, limits), ["term"], "inner")
         order = F.array_position(F.array(*[F.lit(t) for t in risk.TERMS]), F.col("term"))
         coef = coef.orderBy(order)
