@@ -115,11 +115,16 @@ def cohort_size(cohort: DataFrame, key: str = "subject_id", approx_rsd: float |
 
 
 def code_match(codes: Mapping[int, Sequence[str]] = CASE_CODES, code: str = "icd_code", version: str = "icd_version") -> Column:
-    """Exact per-version code test on the stored text; null never matches."""
-    cond = F.lit(False)
+    """Exact per-version code test on the stored text; null never passes a filter.
+
+    Kept as a plain OR of equalities so that the Parquet scan receives it as a
+    pushed filter and can skip row groups by their dictionaries and statistics.
+    """
+    cond = None
     for v, values in codes.items():
-        cond = cond | ((F.col(version) == F.lit(v)) & F.col(code).isin(*values))
-    return F.coalesce(cond, F.lit(False))
+        term = (F.col(version) == F.lit(v)) & F.col(code).isin(*values)
+        cond = term if cond is None else cond | term
+    return cond
 
 
 def case_diagnoses(diagnoses: DataFrame, codes: Mapping[int, Sequence[str]] = CASE_CODES) -> DataFrame:
@@ -129,10 +134,11 @@ def case_diagnoses(diagnoses: DataFrame, codes: Mapping[int, Sequence[str]] = CA
 
 def code_prefix_search(diagnoses: DataFrame, prefixes: Mapping[int, str] = CASE_PREFIXES) -> DataFrame:
     """Diagnosis rows whose stored code starts with the version's prefix."""
-    cond = F.lit(False)
+    cond = None
     for v, prefix in prefixes.items():
-        cond = cond | ((F.col("icd_version") == F.lit(v)) & F.col("icd_code").startswith(prefix))
-    return diagnoses.where(F.coalesce(cond, F.lit(False)))
+        term = (F.col("icd_version") == F.lit(v)) & F.col("icd_code").startswith(prefix)
+        cond = term if cond is None else cond | term
+    return diagnoses.where(cond)
 
 
 def case_counts(cases: DataFrame) -> DataFrame:
