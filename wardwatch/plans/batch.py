@@ -210,6 +210,11 @@ def stay_gap_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.stay_gap_hours(_pairs(spark, tables_dir))
 
 
+def stay_gap_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stay-window overhangs split into short (convention) and long (discrepancy) ones."""
+    return quality.stay_gap_categories(_pairs(spark, tables_dir))
+
+
 def duplicate_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_admissions(read_table(spark, tables_dir, "admissions"))
 
