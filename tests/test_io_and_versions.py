@@ -96,3 +96,18 @@ def test_current_versions_prefers_complete_rows(spark):
     got = {r.hadm_id: (r.discharge_location, r.n_versions) for r in versions.current_versions(df).collect()}
     assert got == {10: ("HOME", 2), 20: ("HOME", 1)}
     assert versions.drop_exact_copies(df).count() == 3
+
+
+def test_ordered_merge_equals_one_merge_per_delivery(spark):
+    # Made-up deliveries: key 1 is re-delivered in order 2 and twice in order 3.
+    target = spark.createDataFrame([(1, "t1"), (9, "t9")], "k bigint, v string")
+    rows = [(1, "a", 1), (2, "b", 1), (1, "c", 2), (3, "d", 2), (1, "f", 3), (1, "e", 3), (2, None, 3)]
+    deliveries = spark.createDataFrame(rows, "k bigint, v string, n int")
+    folded = target
+    for n in (1, 2, 3):
+        folded = versions.merge_delivery(folded, deliveries.where(F.col("n") == n).drop("n"), "k")
+    once = versions.merge_deliveries(target, deliveries, "k", "n")
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, folded.collect()), key=str)
+    assert dict(map(tuple, once.collect())) == {1: "e", 2: None, 3: "d", 9: "t9"}
+    again = versions.merge_delivery(once, deliveries.where(F.col("n") == 3).drop("n"), "k")
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, once.collect()), key=str)

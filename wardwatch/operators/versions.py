@@ -42,6 +42,29 @@ def merge_delivery(target: DataFrame, delivery: DataFrame, key: str) -> DataFram
     return kept.unionByName(incoming)
 
 
+def merge_deliveries(target: DataFrame, deliveries: DataFrame, key: str, order_col: str) -> DataFrame:
+    """Apply many deliveries in ascending ``order_col`` at once; the result equals
+    merging them one after another with ``merge_delivery``.
+
+    Each key ends with the row of the latest delivery that carries it (one
+    row per key within a delivery, chosen as ``one_row_per_key`` does), or
+    keeps its target row when no delivery carries it.  One hash aggregate
+    of (delivery order, row) per key replaces one shuffle of the whole target
+    per delivery; partial aggregation collapses a hot key before the shuffle.
+    """
+    cols = target.columns
+    rest = [c for c in cols if c != key]
+    newest_first = F.lit(0) - F.col(order_col).cast("long")
+    tagged = target.select(*cols, F.lit(1).alias("__from_target"), F.lit(None).cast("long").alias("__minus_order")).unionByName(
+        deliveries.select(*cols, F.lit(0).alias("__from_target"), newest_first.alias("__minus_order"))
+    )
+    # Delivery rows (flag 0) sort before target rows; among deliveries the latest
+    # (most negative) wins; within one delivery the smallest whole row wins.
+    packed = F.struct(F.col("__from_target"), F.col("__minus_order"), *[F.col(f"`{c}`") for c in rest])
+    kept = tagged.groupBy(key).agg(F.min(packed).alias("__row"))
+    return kept.select(key, *[F.col(f"__row.`{c}`").alias(c) for c in rest]).select(*cols)
+
+
 def current_versions(df: DataFrame, key: str = "hadm_id") -> DataFrame:
     """Resolve each key to one current record, with the number of distinct versions.
 

@@ -375,34 +375,27 @@ def admissions_current_version(spark: SparkSession, tables_dir: str) -> DataFram
     return versions.current_versions(read_table(spark, tables_dir, "admissions"))
 
 
-# Deliveries merged between two written versions of the upsert target.
-UPSERT_WRITE_EVERY = 8
-
-
 def admissions_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge yearly deliveries of admissions into a keyed target, in year order.
 
-    Deliveries are the admissions of one calendar year of admittime.  The
-    list of years (bounded by the calendar) is the only thing collected.
-    Every few deliveries the target is written as a new Parquet version,
-    which cuts the lineage and keeps recovery after a lost executor short.
+    Deliveries are the admissions of one calendar year of admittime, applied
+    in ascending year to a target that starts empty: a later delivery
+    replaces the rows of the ids it carries.  All deliveries are applied in
+    one ordered merge (equal to merging them one by one) and the target is
+    written once as Parquet.  Merging a delivery into the written target
+    again with ``versions.merge_delivery`` leaves it unchanged.
     """
     from pyspark.sql import functions as F
 
     from wardwatch.session import output_dir
 
-    root = f"{(out_dir or output_dir(spark)).rstrip('/')}/admissions_upsert"
-    admissions = read_table(spark, tables_dir, "admissions").withColumn("__year", F.year("admittime"))
-    years = [r[0] for r in admissions.select("__year").distinct().orderBy("__year").collect()]
-    target = spark.createDataFrame([], read_table(spark, tables_dir, "admissions").schema)
-    for i, year in enumerate(years):
-        delivery = admissions.where(F.col("__year") == year).drop("__year")
-        target = versions.merge_delivery(target, delivery, "hadm_id")
-        if (i + 1) % UPSERT_WRITE_EVERY == 0 or i + 1 == len(years):
-            path = f"{root}/version={i:05d}"
-            target.write.mode("overwrite").parquet(path)
-            target = spark.read.parquet(path)
-    return target
+    path = f"{(out_dir or output_dir(spark)).rstrip('/')}/admissions_upsert"
+    admissions = read_table(spark, tables_dir, "admissions")
+    deliveries = admissions.withColumn("delivery_year", F.year("admittime"))
+    empty = spark.createDataFrame([], admissions.schema)
+    target = versions.merge_deliveries(empty, deliveries, "hadm_id", "delivery_year")
+    target.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 # --- report tables --------------------------------------------------------------------------
