@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import duckdb
+import numpy as np
 
 TABLES = ("patients", "admissions", "icustays", "diagnoses", "audit_notes")
 
@@ -43,3 +44,23 @@ def assert_same_rows(actual, expected, rel_tol=1e-9, ordered=False):
                 assert math.isclose(x, float(y), rel_tol=rel_tol, abs_tol=1e-9), (ra, rb)
             else:
                 assert x == y, (ra, rb)
+
+
+def numpy_fit(x, y, fixed=None, iters=100, start=None):
+    """Newton fit; ``fixed`` = (index, value) holds one coefficient constant."""
+    k = x.shape[1]
+    beta = np.zeros(k) if start is None else np.array(start, dtype=float)
+    free = [j for j in range(k) if fixed is None or j != fixed[0]]
+    if fixed is not None:
+        beta[fixed[0]] = fixed[1]
+    for _ in range(iters):
+        p = 1 / (1 + np.exp(-x @ beta))
+        g = x.T @ (y - p)
+        hess = -(x * (p * (1 - p))[:, None]).T @ x
+        step = np.linalg.solve(hess[np.ix_(free, free)], -g[free])
+        beta[free] += step
+        if np.max(np.abs(step)) < 1e-12:
+            break
+    p = 1 / (1 + np.exp(-x @ beta))
+    loglik = float(np.sum(y * np.log(p) + (1 - y) * np.log(1 - p)))
+    return beta, loglik
