@@ -52,21 +52,22 @@ def _out(spark: SparkSession, out_dir: str | None) -> str:
     return (out_dir or output_dir(spark)).rstrip("/")
 
 
-def write_discrepancy_log(tables: dict[str, DataFrame], out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Build, number and write the log; return (numbered log, unnumbered entries)."""
+def write_discrepancy_log(tables: dict[str, DataFrame], out_dir: str) -> tuple[DataFrame, int]:
+    """Build, number and write the log; return (numbered log, rows written)."""
     entries = quality.log_entries(tables["icustays"], tables["admissions"])
     log = quality.discrepancy_log(entries)
-    write_result_csv(log, f"{out_dir}/discrepancy_log")
-    return log, entries
+    return log, write_result_csv(log, f"{out_dir}/discrepancy_log")
 
 
-def write_case_cohort(tables: dict[str, DataFrame], entries: DataFrame, out_dir: str) -> DataFrame:
-    """Build the final case cohort, excluding High subjects of ``entries``, and write it."""
+def write_case_cohort(tables: dict[str, DataFrame], entries: DataFrame, out_dir: str) -> tuple[DataFrame, int]:
+    """Build the final case cohort, excluding High subjects of ``entries`` (log rows), and write it.
+
+    Returns (final cohort, rows written).
+    """
     cases = cohorts.case_diagnoses(tables["diagnoses"])
     cohort = cohorts.case_cohort(cases, tables["patients"], tables["admissions"], tables["icustays"])
     final = cohorts.apply_exclusions(cohort, cohorts.flagged_subjects(entries))
-    write_result_csv(final, f"{out_dir}/cohort_final")
-    return final
+    return final, write_result_csv(final, f"{out_dir}/cohort_final")
 
 
 def write_outcome_analysis(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
@@ -95,10 +96,7 @@ def write_outcome_analysis(spark: SparkSession, tables: dict[str, DataFrame], ou
             "logistic_regression_results": coef,
             "model_data": risk.score(features, fit),
         }
-        counts = []
-        for name, df in results.items():
-            write_result_csv(df, f"{out_dir}/{name}")
-            counts.append((name, spark.read.option("header", True).csv(f"{out_dir}/{name}").count()))
+        counts = [(name, write_result_csv(df, f"{out_dir}/{name}")) for name, df in results.items()]
         return spark.createDataFrame(counts, RESULT_COUNT_SCHEMA)
     finally:
         features.unpersist()
@@ -116,7 +114,8 @@ def case_cohort_final(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Build the adult case cohort without High-severity patients and write it."""
     tables = read_tables(spark, tables_dir)
     entries = quality.log_entries(tables["icustays"], tables["admissions"])
-    return write_case_cohort(tables, entries, _out(spark, out_dir))
+    final, _ = write_case_cohort(tables, entries, _out(spark, out_dir))
+    return final
 
 
 def outcome_analysis(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -127,18 +126,17 @@ def outcome_analysis(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def audit_full_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quality log, case cohort and outcome analysis in dependency order; seven results written.
 
-    The cohort reads the High subjects of this run's log.  Each result is
-    written in overwrite mode, so a rerun replaces every file.
+    The cohort reads the High subjects of this run's numbered log, which
+    rests on the log's reliable checkpoint, so the stay-window join is not
+    run a second time.  Each result is written in overwrite mode, so a rerun
+    replaces every file.
     """
     out = _out(spark, out_dir)
     tables = read_tables(spark, tables_dir)
-    _, entries = write_discrepancy_log(tables, out)
-    write_case_cohort(tables, entries, out)
+    log, n_log = write_discrepancy_log(tables, out)
+    _, n_final = write_case_cohort(tables, log, out)
     analysis = write_outcome_analysis(spark, tables, out)
-    first = [
-        ("discrepancy_log", spark.read.option("header", True).csv(f"{out}/discrepancy_log").count()),
-        ("cohort_final", spark.read.option("header", True).csv(f"{out}/cohort_final").count()),
-    ]
+    first = [("discrepancy_log", n_log), ("cohort_final", n_final)]
     return spark.createDataFrame(first, RESULT_COUNT_SCHEMA).unionByName(analysis)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,16 +101,20 @@ def _to_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
-def write_result_csv(df: DataFrame, path: str) -> None:
+def write_result_csv(df: DataFrame, path: str) -> int:
     """Overwrite ``path`` with a UTF-8 CSV with header: ISO timestamps, TRUE/FALSE, NA for null.
 
     Spark writes a folder of part files, one per partition, so a large
     result is written in parallel.  Empty strings are written quoted so they
-    stay distinct from missing values.
+    stay distinct from missing values.  Returns the number of rows written,
+    counted by an observation on the write itself (successful task attempts
+    only), so no second job reads the result back.
     """
     cols = [_to_text(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in df.schema.fields]
+    written = Observation("rows_written")
     (
         df.select(*cols)
+        .observe(written, F.count(F.lit(1)).alias("n"))
         .write.mode("overwrite")
         .option("header", True)
         .option("encoding", "UTF-8")
@@ -119,6 +123,7 @@ def write_result_csv(df: DataFrame, path: str) -> None:
         .option("quoteAll", False)
         .csv(path)
     )
+    return int(written.get["n"])
 
 
 def read_result_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
