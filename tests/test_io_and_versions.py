@@ -59,9 +59,10 @@ def test_result_csv_round_trip_keeps_values(spark):
     ]
     schema = "id bigint, code string, gender string, died boolean, at timestamp_ntz, los double, note string"
     df = spark.createDataFrame(rows, schema)
-    write_result_csv(df, f"{folder}/out")
+    assert write_result_csv(df, f"{folder}/out") == len(rows)
     back = read_result_csv(spark, f"{folder}/out", df.schema)
     assert_same_rows([tuple(r) for r in back.collect()], rows, rel_tol=0)
+    assert write_result_csv(df.where("id > 100"), f"{folder}/empty") == 0
 
 
 def test_merge_is_idempotent_and_latest_wins(spark):
