@@ -15,7 +15,10 @@ def build_session(master: str = "local[*]", app_name: str = "wardwatch", **conf:
 
     Timestamps are wall-clock values without zone, so the session zone is
     pinned to UTC.  Adaptive execution re-plans joins and coalesces small
-    shuffle partitions at run time.
+    shuffle partitions at run time.  Streaming state (one entry per
+    delivered admission record for the duplicate check) lives in RocksDB,
+    which spills to local disk and checkpoints changes incrementally,
+    instead of executor memory.  Settings passed in ``conf`` win.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -25,6 +28,11 @@ def build_session(master: str = "local[*]", app_name: str = "wardwatch", **conf:
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
