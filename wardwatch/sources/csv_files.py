@@ -34,11 +34,11 @@ def _from_text(raw: Column, dtype: T.DataType) -> Column:
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, keep_extra: bool = True) -> DataFrame:
-    """Read a CSV file with a header and apply ``schema`` by column name.
+    """Read CSV files with a header (a file, a folder or a glob) and apply ``schema`` by column name.
 
     Gzipped files are decompressed by Spark; a gzip file cannot be split, so
-    on a cluster each file is read by one task and the rows are spread by the
-    first shuffle that follows.  Unknown extra columns are kept as text;
+    each file is read by one task: deliver a large extract as many files.
+    The rows are spread by the first shuffle that follows.  Unknown extra columns are kept as text;
     declared columns absent from the file come out null.
     """
     raw = (
