@@ -128,6 +128,22 @@ def test_numbering_is_gap_free_under_any_partitioning(spark):
         assert [(r.k, r.v) for r in by_n] == sorted((r.k, r.v) for r in rows)
 
 
+def test_numbering_spreads_a_hot_key_and_chunks_repeated_rows(spark):
+    # One key holds most rows: 3000 copies of one row, 500 distinct rows tied on the key, plus a few others.
+    hot = [(1, 0, "same")] * 3000 + [(1, i, "tie") for i in range(500)] + [(0, 1, None), (2, 2, "x"), (None, 3, "y")]
+    df = spark.createDataFrame(hot, "k int, v int, s string").repartition(5)
+    for chunk in (7, 1_000_000):
+        rows = number_rows(df, ["k"], out_col="n", partitions=4, chunk_rows=chunk).collect()
+        assert sorted(r.n for r in rows) == list(range(1, len(hot) + 1))
+        by_n = sorted(rows, key=lambda r: r.n)
+        assert [r.k for r in by_n] == sorted((r.k for r in rows), key=lambda k: (k is not None, k))
+        same = sorted(r.n for r in rows if r.s == "same")
+        assert same == list(range(same[0], same[0] + 3000))
+        assert sorted(repr((r.k, r.v, r.s)) for r in rows if r.k != 1 or r.s != "same") == sorted(
+            repr(t) for t in hot if t[0] != 1 or t[2] != "same"
+        )
+
+
 def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(7)
     values = np.round(rng.normal(size=999), 2).tolist() + [None, 0.5, 0.5]
