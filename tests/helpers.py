@@ -19,6 +19,13 @@ def duck_rows(tables_dir: str, sql: str):
     return con.sql(sql).fetchall()
 
 
+def duck_columns(tables_dir: str, sql: str) -> list[str]:
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    return list(con.sql(sql).columns)
+
+
 def _norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else v

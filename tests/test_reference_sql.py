@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from helpers import assert_same_rows, duck_rows
+from helpers import assert_same_rows, duck_columns, duck_rows
 from wardwatch.plans import batch, results
 from wardwatch.plans.reference_sql import statements
 
@@ -22,8 +22,10 @@ def _job(name):
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_matches_reference_sql(spark, data_dir, name):
     tables = os.path.join(data_dir, "sf0.01")
-    actual = [tuple(r) for r in _job(name)(spark, tables).collect()]
+    job = _job(name)(spark, tables)
+    actual = [tuple(r) for r in job.collect()]
     expected = duck_rows(tables, STATEMENTS[name])
+    assert job.columns == duck_columns(tables, STATEMENTS[name])
     assert_same_rows(actual, expected, ordered=name in ORDERED)
 
 

@@ -1,4 +1,4 @@
-SELECT 'patients', 'subject_id', 'numeric', count(*) FILTER (WHERE "subject_id" IS NULL), min("subject_id"::DOUBLE), quantile_cont("subject_id"::DOUBLE, 0.25), quantile_cont("subject_id"::DOUBLE, 0.5), avg("subject_id"::DOUBLE), quantile_cont("subject_id"::DOUBLE, 0.75), max("subject_id"::DOUBLE) FROM patients
+SELECT 'patients' AS table_name, 'subject_id' AS column_name, 'numeric' AS kind, count(*) FILTER (WHERE "subject_id" IS NULL) AS n_missing, min("subject_id"::DOUBLE) AS min_value, quantile_cont("subject_id"::DOUBLE, 0.25) AS q1, quantile_cont("subject_id"::DOUBLE, 0.5) AS median, avg("subject_id"::DOUBLE) AS mean, quantile_cont("subject_id"::DOUBLE, 0.75) AS q3, max("subject_id"::DOUBLE) AS max_value FROM patients
 UNION ALL
 SELECT 'patients' AS table_name, 'gender' AS column_name, 'text' AS kind, count(*) FILTER (WHERE "gender" IS NULL) AS n_missing, NULL::DOUBLE AS min_value, NULL::DOUBLE AS q1, NULL::DOUBLE AS median, NULL::DOUBLE AS mean, NULL::DOUBLE AS q3, NULL::DOUBLE AS max_value FROM patients
 UNION ALL
