@@ -154,6 +154,26 @@ def test_exact_quantiles_match_numpy(spark):
     assert got["h"] == pytest.approx((1.5, 2.0, 2.5))
 
 
+def test_exact_quantiles_with_a_hot_group_and_value_across_few_slices(spark):
+    # Group "hot" holds most rows and one value repeats 2000 times; a one-value group and a null group as well.
+    rng = np.random.default_rng(11)
+    hot = [3.25] * 2000 + np.round(rng.exponential(size=1500), 3).tolist()
+    rows = [("hot", v) for v in hot] + [("one", 7.0), ("one", None)] + [(None, v) for v in (2.0, 4.0, 6.0)]
+    rows += [(f"g{i}", float(i + j)) for i in range(20) for j in range(3)]
+    df = spark.createDataFrame(rows, "grp string, v double").repartition(6)
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    names = ["p0", "p25", "p50", "p90", "p100"]
+    for parts in (2, 5, 13):
+        got = {r.grp: tuple(r[n] for n in names) for r in exact_quantiles(df, ["grp"], "v", probs, names, partitions=parts).collect()}
+        want = {}
+        for g in {r[0] for r in rows}:
+            vals = np.array([v for k, v in rows if k == g and v is not None])
+            want[g] = tuple(np.quantile(vals, probs))
+        assert set(got) == set(want)
+        for g, q in want.items():
+            assert got[g] == pytest.approx(q, abs=1e-12)
+
+
 def test_icu_cohort_and_patient_grain(spark):
     pats = spark.createDataFrame([(1, "F", 70, 2150, None), (2, "M", 30, 2150, None), (3, None, None, 2150, None)], PATIENTS_SCHEMA)
     adm = spark.createDataFrame(
