@@ -99,6 +99,19 @@ def test_current_versions_prefers_complete_rows(spark):
     assert versions.drop_exact_copies(df).count() == 3
 
 
+def test_current_versions_keeps_each_record_without_a_key(spark):
+    rows = [
+        (3, None, T0, T0.replace(hour=5), None, "URGENT", "P1", "ER", "HOME", "M", "EN", "S", "W", None, None, 0),
+        (3, None, T0, T0.replace(hour=5), None, "URGENT", "P1", "ER", "HOME", "M", "EN", "S", "W", None, None, 0),
+        (4, None, T0, T0.replace(hour=6), None, "URGENT", "P1", "ER", None, "M", "EN", "S", "W", None, None, 0),
+        (1, 10, T0, T0.replace(hour=21), None, "URGENT", "P1", "ER", "HOME", "M", "EN", "S", "W", None, None, 0),
+    ]
+    df = spark.createDataFrame(rows, ADMISSIONS_SCHEMA)
+    got = sorted((r.subject_id, r.hadm_id, r.n_versions) for r in versions.current_versions(df).collect())
+    assert got == [(1, 10, 1), (3, None, 1), (4, None, 1)]
+    assert versions.current_versions(df).columns == [*df.columns, "n_versions"]
+
+
 def test_ordered_merge_equals_one_merge_per_delivery(spark):
     # Made-up deliveries: key 1 is re-delivered in order 2 and twice in order 3.
     target = spark.createDataFrame([(1, "t1"), (9, "t9")], "k bigint, v string")

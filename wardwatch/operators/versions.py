@@ -17,17 +17,22 @@ def drop_exact_copies(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def one_row_per_key(df: DataFrame, key: str, prefer: Sequence[Column] = ()) -> DataFrame:
+def one_row_per_key(df: DataFrame, key: str, prefer: Sequence[Column] = (), count_col: str | None = None) -> DataFrame:
     """Keep one row per ``key``: the smallest by ``prefer``, then by the whole row.
 
     The choice is deterministic, so merging the same delivery twice gives the
     same table.  A hash aggregate of the minimum row struct, combined map-side.
+    With ``count_col``, each kept row also carries its key's row count from
+    the same aggregate.
     """
     rest = [c for c in df.columns if c != key]
     fields = [p.alias(f"__p{i}") for i, p in enumerate(prefer)]
     packed = F.struct(*fields, *[F.col(f"`{c}`") for c in rest])
-    kept = df.groupBy(key).agg(F.min(packed).alias("__row"))
-    return kept.select(key, *[F.col(f"__row.`{c}`").alias(c) for c in rest]).select(*df.columns)
+    counted = [F.count(F.lit(1)).alias(count_col)] if count_col else []
+    kept = df.groupBy(key).agg(F.min(packed).alias("__row"), *counted)
+    return kept.select(key, *[F.col(f"__row.`{c}`").alias(c) for c in rest], *([count_col] if count_col else [])).select(
+        *df.columns, *([count_col] if count_col else [])
+    )
 
 
 def merge_delivery(target: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
@@ -70,10 +75,13 @@ def current_versions(df: DataFrame, key: str = "hadm_id") -> DataFrame:
 
     The extracts carry no delivery order, so the corrected record is taken to
     be the most complete one (fewest null fields), then the one with the
-    latest discharge time, then the smallest whole row.
+    latest discharge time, then the smallest whole row.  A record without a
+    key cannot be matched to other deliveries, so each distinct one is kept
+    as its own single version.
     """
     distinct = drop_exact_copies(df)
     n_null = sum((F.col(f"`{c}`").isNull().cast("int") for c in df.columns), F.lit(0))
     prefer = [n_null, F.col("dischtime").isNull(), F.timestamp_diff("MICROSECOND", F.col("dischtime"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))]
-    counts = distinct.groupBy(key).agg(F.count(F.lit(1)).alias("n_versions"))
-    return one_row_per_key(distinct, key, prefer).join(counts, [key], "inner").select(*df.columns, "n_versions")
+    keyed = one_row_per_key(distinct.where(F.col(key).isNotNull()), key, prefer, count_col="n_versions")
+    unkeyed = distinct.where(F.col(key).isNull()).withColumn("n_versions", F.lit(1).cast("bigint"))
+    return keyed.unionByName(unkeyed)
