@@ -125,3 +125,19 @@ def test_ordered_merge_equals_one_merge_per_delivery(spark):
     assert dict(map(tuple, once.collect())) == {1: "e", 2: None, 3: "d", 9: "t9"}
     again = versions.merge_delivery(once, deliveries.where(F.col("n") == 3).drop("n"), "k")
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, once.collect()), key=str)
+
+
+def test_merges_keep_rows_without_a_key(spark):
+    # Made-up deliveries: rows with no key in the target and in two deliveries, one of them repeated.
+    target = spark.createDataFrame([(1, "t1"), (None, "tn"), (None, "tn")], "k bigint, v string")
+    rows = [(None, "x", 1), (None, "x", 1), (1, "a", 1), (None, "x", 2), (None, "tn", 2), (None, None, 2)]
+    deliveries = spark.createDataFrame(rows, "k bigint, v string, n int")
+    folded = target
+    for n in (1, 2):
+        folded = versions.merge_delivery(folded, deliveries.where(F.col("n") == n).drop("n"), "k")
+    once = versions.merge_deliveries(target, deliveries, "k", "n")
+    want = [(1, "a"), (None, "tn"), (None, "tn"), (None, "x"), (None, None)]
+    assert sorted(map(tuple, folded.collect()), key=str) == sorted(want, key=str)
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(want, key=str)
+    again = versions.merge_delivery(once, deliveries.where(F.col("n") == 2).drop("n"), "k")
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(want, key=str)

@@ -40,11 +40,16 @@ def merge_delivery(target: DataFrame, delivery: DataFrame, key: str) -> DataFram
 
     Target rows whose key the delivery carries are removed with an anti join
     on the delivery's key set, and the delivery's rows (one per key) are
-    appended.  Reapplying a delivery leaves the target unchanged.
+    appended.  Reapplying a delivery leaves the target unchanged.  Rows
+    without a key replace nothing: target ones stay, and a delivery's ones
+    are added unless the same whole row is already there.
     """
-    incoming = one_row_per_key(delivery, key)
+    has_key = F.col(key).isNotNull()
+    incoming = one_row_per_key(delivery.where(has_key), key)
     kept = target.join(incoming.select(key), [key], "left_anti").select(*target.columns)
-    return kept.unionByName(incoming)
+    unkeyed = target.where(~has_key).select(*target.columns)
+    added = delivery.where(~has_key).select(*target.columns).subtract(unkeyed)
+    return kept.unionByName(incoming).unionByName(added)
 
 
 def merge_deliveries(target: DataFrame, deliveries: DataFrame, key: str, order_col: str) -> DataFrame:
@@ -56,18 +61,24 @@ def merge_deliveries(target: DataFrame, deliveries: DataFrame, key: str, order_c
     keeps its target row when no delivery carries it.  One hash aggregate
     of (delivery order, row) per key replaces one shuffle of the whole target
     per delivery; partial aggregation collapses a hot key before the shuffle.
+    Rows without a key are handled as ``merge_delivery`` does: target ones
+    stay, and each distinct delivery row not already in the target is added.
     """
     cols = target.columns
     rest = [c for c in cols if c != key]
+    has_key = F.col(key).isNotNull()
     newest_first = F.lit(0) - F.col(order_col).cast("long")
-    tagged = target.select(*cols, F.lit(1).alias("__from_target"), F.lit(None).cast("long").alias("__minus_order")).unionByName(
-        deliveries.select(*cols, F.lit(0).alias("__from_target"), newest_first.alias("__minus_order"))
-    )
+    tagged = target.where(has_key).select(
+        *cols, F.lit(1).alias("__from_target"), F.lit(None).cast("long").alias("__minus_order")
+    ).unionByName(deliveries.where(has_key).select(*cols, F.lit(0).alias("__from_target"), newest_first.alias("__minus_order")))
     # Delivery rows (flag 0) sort before target rows; among deliveries the latest
     # (most negative) wins; within one delivery the smallest whole row wins.
     packed = F.struct(F.col("__from_target"), F.col("__minus_order"), *[F.col(f"`{c}`") for c in rest])
     kept = tagged.groupBy(key).agg(F.min(packed).alias("__row"))
-    return kept.select(key, *[F.col(f"__row.`{c}`").alias(c) for c in rest]).select(*cols)
+    merged = kept.select(key, *[F.col(f"__row.`{c}`").alias(c) for c in rest]).select(*cols)
+    unkeyed = target.where(~has_key).select(*cols)
+    added = deliveries.where(~has_key).select(*cols).subtract(unkeyed)
+    return merged.unionByName(unkeyed).unionByName(added)
 
 
 def current_versions(df: DataFrame, key: str = "hadm_id") -> DataFrame:
