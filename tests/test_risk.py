@@ -84,6 +84,23 @@ def test_c_statistic_matches_pairs(spark):
     assert got == pytest.approx(sum(pairs) / len(pairs))
 
 
+def test_c_statistic_per_group_keeps_a_null_group(spark):
+    rng = np.random.default_rng(5)
+    probs = np.round(rng.uniform(size=600), 2)
+    deaths = rng.integers(0, 2, 600)
+    groups = ["a"] * 400 + [None] * 150 + ["b"] * 49 + ["c"]
+    rows = [(g, int(d), float(p)) for g, d, p in zip(groups, deaths, probs)] + [(None, None, 0.5), ("a", 1, None)]
+    df = spark.createDataFrame(rows, "unit string, death int, predicted_prob double")
+    got = {r.unit: r.c_statistic for r in risk.c_statistic(df, ["unit"]).collect()}
+    assert set(got) == {"a", "b", "c", None}
+    assert got["c"] is None
+    for g in ("a", "b", None):
+        pos = [p for k, d, p in rows if k == g and d == 1 and p is not None]
+        neg = [p for k, d, p in rows if k == g and d == 0 and p is not None]
+        pairs = [(1.0 if a > b else 0.5 if a == b else 0.0) for a in pos for b in neg]
+        assert got[g] == pytest.approx(sum(pairs) / len(pairs), abs=1e-12)
+
+
 def test_failures_are_clear(spark):
     single = spark.createDataFrame([(0, 1.0), (0, 2.0), (0, 3.0)], "death int, x double")
     with pytest.raises(risk.ModelFitError, match="single class"):
