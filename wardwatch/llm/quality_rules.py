@@ -46,13 +46,33 @@ def _covered_words(hashes: Column, window: int) -> Column:
     )
 
 
+def _window_hashes(words: Column, window: int) -> Column:
+    """Hash of every run of ``window`` words, built from the hashes of two shorter runs that cover it."""
+
+    def joined(hashes: Column, step: int) -> Column:
+        return bound(
+            hashes,
+            lambda h: F.zip_with(
+                F.slice(h, F.lit(1), F.size(h) - step),
+                F.slice(h, F.lit(step + 1), F.size(h) - step),
+                lambda a, b: F.xxhash64(a, b),
+            ),
+        )
+
+    hashes, length = F.transform(words, lambda w: F.xxhash64(w)), 1
+    while length < window:
+        step = min(length, window - length)
+        hashes, length = joined(hashes, step), length + step
+    return hashes
+
+
 def _repeat_words(words: Column, window: int) -> Column:
-    hashes = F.transform(
-        F.sequence(F.lit(1), F.size(words) - (window - 1)), lambda i: F.xxhash64(F.slice(words, i, window))
-    )
     return F.when(
         F.size(words) > window,
-        bound(hashes, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), _covered_words(h, window)).otherwise(0)),
+        bound(
+            _window_hashes(words, window),
+            lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), _covered_words(h, window)).otherwise(0),
+        ),
     ).otherwise(0)
 
 
