@@ -17,21 +17,52 @@ from wardwatch.session import scratch_dir
 _written: list[tuple[SparkSession, str]] = []
 
 
+def _file_system(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target
+
+
 def staged(frame: DataFrame, purpose: str) -> DataFrame:
-    """Write ``frame`` as Parquet to a fresh shared folder and read it back."""
+    """Write ``frame`` as Parquet to a fresh shared folder and read it back.
+
+    The shuffle files behind it are of no more use; Spark removes them once the
+    driver's JVM has collected its garbage, so that is asked for here instead of
+    waiting for the half-hourly one.
+    """
     spark = frame.sparkSession
     path = scratch_dir(spark, purpose)
     frame.write.parquet(path)
     _written.append((spark, path))
+    spark._jvm.System.gc()
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def staged_file(spark: SparkSession, content: bytes, purpose: str) -> str:
+    """Write ``content`` to a fresh file in the shared folder and return its path."""
+    path = scratch_dir(spark, purpose)
+    system, target = _file_system(spark, path)
+    out = system.create(target)
+    out.write(bytearray(content))
+    out.close()
+    _written.append((spark, path))
+    return path
+
+
+def drop_staged(frame: DataFrame) -> None:
+    """Remove the folders that ``frame`` reads, if they were staged by this process."""
+    files = {name.rsplit("/", 1)[0].split(":", 1)[-1].lstrip("/") for name in frame.inputFiles()}
+    for spark, path in [x for x in _written if x[1].split(":", 1)[-1].lstrip("/") in files]:
+        system, target = _file_system(spark, path)
+        system.delete(target, True)
+        _written.remove((spark, path))
+
+
 def clear_staged() -> None:
     """Remove every table staged by this process; frames that read them are no longer usable."""
     while _written:
         spark, path = _written.pop()
-        target = spark._jvm.org.apache.hadoop.fs.Path(path)
-        target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(target, True)
+        system, target = _file_system(spark, path)
+        system.delete(target, True)
 
 
 @atexit.register
