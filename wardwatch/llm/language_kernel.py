@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -142,8 +143,6 @@ def languages(
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts):
-        import pandas as pd
-
         known = texts.map(lambda text: bool(text) and _LETTER.search(text) is not None).to_numpy(bool)
         names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
         rows = np.flatnonzero(known) if model else []
