@@ -170,6 +170,13 @@ def without_repeats(
     return rows.join(runs, "key", "left").select("row", cut("text", "runs.first", "runs.bits").alias("cut")).select("row.*", "cut.*")
 
 
+def with_unique_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with repeated passages cut from the texts; all rows stay, and texts without any stay as they are."""
+    found = without_repeats(docs.select(F.struct(*docs.columns).alias("_row"), F.col(id_col).alias("_id"), F.col(text_col).alias("_text")), "_id", "_text")
+    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("_text"))
+    return found.select(*(text.alias(name) if name == text_col else F.col("_row")[name].alias(name) for name in docs.columns))
+
+
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document that stand in repeated passages, and a digest of the others."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
