@@ -5,9 +5,9 @@ partitioned by hash into segments, more of them for larger sets; few differences
 leave most segments of two similar sets equal.  So it's enough to index, for each
 set, the few segments that are cheapest to compare: those with the rarest
 shingles.  The smallest sets are indexed whole, and once more without each one of
-their shingles.  Sets that meet in the index are verified on their texts: first
-with the most central set of each meeting place, then with all those that this
-hasn't linked.
+their shingles.  Sets that meet in the index, and whose sketches don't rule it out, are
+verified on their texts: first with the most central set of each meeting place,
+then with all those that this hasn't linked.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ SHINGLE_WORDS = 4
 PERCENT = 85
 SMALL_SET = 12
 BAND_GROWTH = 4
+SKETCH_WORDS = 16
 FREQUENT_SHINGLES = 1 << 16
 FREQUENT_IN_CHUNK = 4
 
@@ -114,6 +115,22 @@ def signatures(sizes: np.ndarray, hashes: np.ndarray, cost: np.ndarray, percent:
     return owner[order], signature[order]
 
 
+def sketches(sizes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Rows of SKETCH_WORDS integers: for each of their bits, whether an odd number of the set's shingles falls on it.
+
+    Two sketches differ in at most as many bits as their sets differ in shingles.
+    """
+    bits, ends = 64 * SKETCH_WORDS, np.cumsum(sizes)
+    of, parts = np.repeat(np.arange(len(sizes)), sizes), []
+    for low in range(0, len(sizes), 4096):
+        high = min(low + 4096, len(sizes))
+        some = slice(ends[low] - sizes[low], ends[high - 1])
+        place = (of[some] - low) * bits + (hashes[some] % np.uint64(bits)).astype(np.int64)
+        odd = np.bincount(place, minlength=(high - low) * bits).reshape(-1, bits) & 1
+        parts.append(np.packbits(odd.astype(np.uint8), axis=1).view(np.int64))
+    return np.concatenate(parts) if parts else np.empty((0, SKETCH_WORDS), np.int64)
+
+
 def frequent_shingles(keyed: DataFrame, shingle: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles of the corpus, sorted, with a grade of 1 or more for their counts.
 
@@ -134,7 +151,7 @@ def frequent_shingles(keyed: DataFrame, shingle: int) -> tuple[np.ndarray, np.nd
 
 
 def _indexed(keyed: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """key, doc_id, size and hash of each text's set, with its signatures."""
+    """key, doc_id, size and hash of each text's set, with its sketch and signatures."""
     known, grades = frequent_shingles(keyed, shingle)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,13 +174,19 @@ def _indexed(keyed: DataFrame, shingle: int, percent: int) -> DataFrame:
                         part.column("doc_id"),
                         pa.array(sizes),
                         pa.array(np.where(sizes > 0, whole, key)),
+                        pa.ListArray.from_arrays(
+                            pa.array(np.arange(len(sizes) + 1) * SKETCH_WORDS, pa.int32()),
+                            pa.array(sketches(sizes, hashes).ravel()),
+                        ),
                         pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(signed(signature))),
                     ],
-                    names=["key", "doc_id", "size", "shingles", "signatures"],
+                    names=["key", "doc_id", "size", "shingles", "sketch", "signatures"],
                 )
 
     kind = keyed.schema["doc_id"].dataType.simpleString()
-    return keyed.mapInArrow(index, f"key long, doc_id {kind}, size long, shingles long, signatures array<long>")
+    return keyed.mapInArrow(
+        index, f"key long, doc_id {kind}, size long, shingles long, sketch array<long>, signatures array<long>"
+    )
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -185,36 +208,65 @@ def _verified(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) ->
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def _distinct_meetings(met: DataFrame) -> DataFrame:
+    """``met`` (signature, shingles, size) with one signature of all those that bring the same sets together."""
+    sets = met.groupBy("signature").agg(
+        F.bit_xor(F.xxhash64("shingles")).alias("x"),
+        F.bit_xor(F.xxhash64("shingles", F.lit(1))).alias("y"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    return met.join(sets.groupBy("x", "y", "n").agg(F.min("signature").alias("signature")), "signature", "left_semi")
+
+
+def _may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether sizes and sketches allow two sets, each a struct (shingles, size, sketch), to be similar."""
+    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
+    differing = sum(
+        (F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0)
+    )
+    return (100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b)) & (
+        differing * (100 + percent) <= (100 - percent) * (size_a + size_b)
+    )
+
+
+def _pair(a: str, b: str) -> list[Column]:
+    a, b = F.col(f"{a}.shingles"), F.col(f"{b}.shingles")
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+
 def _links(keyed: DataFrame, rows: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Enough links (a, b) between different sets to connect all that similar pairs connect."""
-    index = rows.select("shingles", "size", F.explode("signatures").alias("signature"))
+    index = rows.select("shingles", F.explode("signatures").alias("signature"))
     shared = (
         index.groupBy("signature")
         .agg(F.min("shingles").alias("low"), F.max("shingles").alias("high"))
         .where("low <> high")
         .select("signature")
     )
-    met = staged(index.join(staged(shared, "shared"), "signature", "left_semi").distinct(), "met")
-    # One text for each set that meets another.
-    sources = rows.join(met.select("shingles").distinct(), "shingles", "left_semi").groupBy("shingles").agg(F.min("key").alias("key"))
-    texts = keyed.select("key", "text").join(sources, "key").dropDuplicates(["shingles"]).select("shingles", "text")
-    texts = staged(texts, "texts")
-
-    def alike(a: Column, b: Column) -> Column:
-        return 100 * F.least(a, b) >= percent * F.greatest(a, b)
-
+    met = staged(index.join(staged(shared, "shared"), "signature", "left_semi").distinct(), "all-meetings")
     # Sets without changes of their own meet others most often: they link a group of copies at once.
     degree = met.groupBy("shingles").agg(F.count(F.lit(1)).alias("degree"))
-    centre = (
-        met.join(degree, "shingles").groupBy("signature").agg(F.max(F.struct("degree", "shingles", "size")).alias("centre"))
+    sets = rows.join(degree, "shingles").groupBy("shingles").agg(
+        F.min("key").alias("key"), F.first("degree").alias("degree"), F.first("size").alias("size"), F.first("sketch").alias("sketch")
     )
+    sets = staged(sets, "meeting-sets")
+    met = staged(_distinct_meetings(met), "meetings")
+    described = sets.select("shingles", F.struct("degree", "shingles", "size", "sketch").alias("one"))
+    centre = met.join(described, "shingles").groupBy("signature").agg(F.max("one").alias("centre"))
     first = (
         met.join(centre, "signature")
-        .where((F.col("shingles") != F.col("centre.shingles")) & alike(F.col("size"), F.col("centre.size")))
-        .select(F.least("shingles", "centre.shingles").alias("a"), F.greatest("shingles", "centre.shingles").alias("b"))
+        .where(F.col("shingles") != F.col("centre.shingles"))
+        .select("shingles", "centre")
+        .distinct()
+        .join(described, "shingles")
+        .where(_may_be_similar("one", "centre", percent))
+        .select(*_pair("one", "centre"))
         .distinct()
     )
     first = staged(first, "central-pairs")
+    # One text for each set.
+    texts = keyed.select("key", "text").join(sets.select("key", "shingles"), "key").dropDuplicates(["shingles"])
+    texts = staged(texts.select("shingles", "text"), "texts")
     links = staged(_verified(first, texts, shingle, percent), "central-links")
     group = components(links).withColumnRenamed("node", "shingles")
     placed = met.join(group, "shingles", "left").withColumn("component", F.coalesce("component", "shingles"))
@@ -225,13 +277,13 @@ def _links(keyed: DataFrame, rows: DataFrame, shingle: int, percent: int) -> Dat
         .where("low <> high")
         .select("signature")
     )
-    left = placed.join(mixed, "signature", "left_semi")
-    a, b = (left.select("signature", *(F.col(c).alias(f"{c}_{x}") for c in ("shingles", "size", "component"))) for x in "ab")
+    left = staged(placed.join(mixed, "signature", "left_semi").join(described, "shingles"), "unlinked")
+    a, b = (left.select("signature", F.col("one").alias(x), F.col("component").alias(f"component_{x}")) for x in "ab")
     others = (
         a.join(b, "signature")
-        .where((F.col("shingles_a") < F.col("shingles_b")) & (F.col("component_a") != F.col("component_b")))
-        .where(alike(F.col("size_a"), F.col("size_b")))
-        .select(F.col("shingles_a").alias("a"), F.col("shingles_b").alias("b"))
+        .where((F.col("a.shingles") < F.col("b.shingles")) & (F.col("component_a") != F.col("component_b")))
+        .where(_may_be_similar("a", "b", percent))
+        .select(*_pair("a", "b"))
         .distinct()
         .join(first, ["a", "b"], "left_anti")
     )
@@ -258,7 +310,7 @@ def similar_groups(
     rows = staged(_indexed(keyed, shingle, percent), "sets")
     group = components(_links(keyed, rows, shingle, percent)).withColumnRenamed("node", "shingles")
     placed = staged(
-        rows.drop("signatures").join(group, "shingles", "left").withColumn("component", F.coalesce("component", "shingles")),
+        rows.drop("signatures", "sketch").join(group, "shingles", "left").withColumn("component", F.coalesce("component", "shingles")),
         "components",
     )
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
