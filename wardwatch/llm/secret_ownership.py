@@ -136,8 +136,8 @@ def without_secrets(
     """``docs`` with a placeholder for every secret that isn't a widely copied example; all rows and columns stay."""
     spans = secret_spans(docs, id_col, text_col, repository_col)
     live = F.filter("spans", lambda x: ~x["copied"])
-    masks = spans.select("key", live.alias("_live")).where(F.size("_live") > 0).dropDuplicates(["key"])
-    text = F.col(text_col)
+    masks = spans.select(F.col("key").alias("_key"), live.alias("_live")).where(F.size("_live") > 0).dropDuplicates(["_key"])
+    text = F.col("_text")
 
     def rest(start: Column, end: Column) -> Column:
         return F.when(end > start, F.substring(text, start.cast("int") + 1, (end - start).cast("int"))).otherwise("")
@@ -155,10 +155,14 @@ def without_secrets(
         ),
         lambda done: F.concat(F.array_join(done["parts"], ""), rest(done["at"], F.char_length(text).cast("long"))),
     )
-    keyed = docs.withColumn("_key", F.xxhash64(F.col(id_col), F.coalesce(text, F.lit(""))))
-    masked = keyed.join(masks, F.col("_key") == masks["key"], "left")
-    return masked.select(
-        *(F.when(F.col("_live").isNull(), text).otherwise(cut).alias(c) if c == text_col else F.col(c) for c in docs.columns)
+    rows = docs.select(
+        F.struct(*docs.columns).alias("_row"),
+        F.col(text_col).alias("_text"),
+        F.xxhash64(F.col(id_col), F.coalesce(F.col(text_col), F.lit(""))).alias("_key"),
+    )
+    masked = F.when(F.col("_live").isNull(), text).otherwise(cut)
+    return rows.join(masks, "_key", "left").select(
+        *(masked.alias(name) if name == text_col else F.col("_row")[name].alias(name) for name in docs.columns)
     )
 
 
