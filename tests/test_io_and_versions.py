@@ -5,6 +5,7 @@ import gzip
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
@@ -141,3 +142,31 @@ def test_merges_keep_rows_without_a_key(spark):
     assert sorted(map(tuple, once.collect()), key=str) == sorted(want, key=str)
     again = versions.merge_delivery(once, deliveries.where(F.col("n") == 2).drop("n"), "k")
     assert sorted(map(tuple, again.collect()), key=str) == sorted(want, key=str)
+
+
+def test_result_csv_keeps_spaces_quotes_and_missing_like_text(spark):
+    values = [" lead", "trail ", 'a "quoted", part', "back\\slash", "\\", "two\nlines", "NA", "\\NA", "", None, "tab\t"]
+    df = spark.createDataFrame(list(enumerate(values)), "id long, value string")
+    path = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/out"
+    write_result_csv(df, path)
+    back = read_result_csv(spark, path, df.schema)
+    assert [r["value"] for r in back.orderBy("id").collect()] == values
+
+
+def test_raw_csv_files_may_order_their_columns_differently(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with gzip.open(f"{folder}/a.csv.gz", "wt") as f:
+        f.write('subject_id,gender,note\n1,F,"says ""hi"", twice"\n')
+    with gzip.open(f"{folder}/b.csv.gz", "wt") as f:
+        f.write("gender,subject_id\nM,2\n")
+    rows = read_csv_table(spark, folder, PATIENTS_SCHEMA).orderBy("subject_id").collect()
+    assert [(r["subject_id"], r["gender"], r["note"]) for r in rows] == [(1, "F", 'says "hi", twice'), (2, "M", None)]
+
+
+@pytest.mark.parametrize("row", ["1,F,too,many,fields", "1"])
+def test_raw_csv_rows_with_a_wrong_number_of_fields_fail(spark, row):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with gzip.open(f"{folder}/a.csv.gz", "wt") as f:
+        f.write(f"subject_id,gender\n2,M\n{row}\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_csv_table(spark, folder, PATIENTS_SCHEMA).collect()

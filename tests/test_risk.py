@@ -124,3 +124,19 @@ def test_features_rules(spark):
         1: (1, 70, 1, 1, 1.0), 2: (0, 40, 0, 0, 2.0), 3: (None, None, 0, None, None),
         4: (0, 150, 0, 0, 0.5), 5: (1, 60, 1, 0, 3.0),
     }
+
+
+def test_a_level_without_deaths_has_no_estimate(spark):
+    rows = [(i % 3 == 0 and i % 2 == 0, 40.0 + i % 37, float(i % 2), float(i % 5 == 0), 1.0 + i % 7) for i in range(400)]
+    data = [(int(death), *rest) for death, *rest in rows]
+    features = spark.createDataFrame(data, ["death", *risk.PREDICTORS])
+    with pytest.raises(risk.ModelFitError):
+        risk.fit_logistic(features)
+
+
+def test_unsolved_confidence_limits_raise(spark):
+    random = np.random.default_rng(3)
+    data = [(int(random.random() < 0.3), *map(float, random.normal(size=4))) for _ in range(300)]
+    features = spark.createDataFrame(data, ["death", *risk.PREDICTORS])
+    with pytest.raises(risk.ModelFitError, match="not solved"):
+        risk.profile_limits(features, risk.fit_logistic(features), max_iter=1)

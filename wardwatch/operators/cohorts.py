@@ -150,11 +150,14 @@ def case_cohort(cases: DataFrame, patients: DataFrame, admissions: DataFrame, ic
     """Enrich case rows with patient, admission and ICU stay details.
 
     Left joins: patients on subject_id, then every admission and every stay
-    on (subject_id, hadm_id), a null hadm_id matching a null hadm_id.
+    on (subject_id, hadm_id), a null hadm_id matching a null hadm_id.  The large
+    tables are first reduced to the case patients, since a left join can't
+    broadcast its small left side.
     """
-    pat = patients.select("subject_id", "gender", "anchor_age")
-    adm = admissions.select("subject_id", "hadm_id", *CASE_ADMISSION_COLUMNS)
-    stays = icustays.select("subject_id", "hadm_id", *CASE_STAY_COLUMNS)
+    subjects = cases.select("subject_id").distinct()
+    pat = with_subjects(patients.select("subject_id", "gender", "anchor_age"), subjects)
+    adm = with_subjects(admissions.select("subject_id", "hadm_id", *CASE_ADMISSION_COLUMNS), subjects)
+    stays = with_subjects(icustays.select("subject_id", "hadm_id", *CASE_STAY_COLUMNS), subjects)
     joined = cases.join(pat, ["subject_id"], "left")
     joined = join_left(joined, adm, ["subject_id", "hadm_id"], null_safe=True)
     joined = join_left(joined, stays, ["subject_id", "hadm_id"], null_safe=True)
@@ -177,7 +180,7 @@ def flagged_subjects(log: DataFrame, severity: str = "High") -> DataFrame:
 
 
 def with_subjects(cohort: DataFrame, subjects: DataFrame) -> DataFrame:
-    """Cohort rows whose patient is in ``subjects`` (semi join)."""
+    """Rows whose patient is in ``subjects`` (semi join)."""
     return cohort.join(subjects.select("subject_id"), ["subject_id"], "left_semi")
 
 
@@ -233,5 +236,5 @@ def patient_record_trace(cases: DataFrame, patients: DataFrame, admissions: Data
         F.col("intime").alias("start_time"),
         F.col("outtime").alias("end_time"),
     )
-    pat = patients.select("subject_id", "gender", "anchor_age")
+    pat = with_subjects(patients.select("subject_id", "gender", "anchor_age"), traced)
     return adm.unionByName(stays).join(pat, ["subject_id"], "left")

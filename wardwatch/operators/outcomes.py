@@ -60,7 +60,7 @@ def mortality_rate(patient_rows: DataFrame) -> DataFrame:
         strict_sum_if(_death(), _death()).alias("deaths"),
         strict_sum_if(~_death(), _death()).alias("survival"),
     )
-    return out.withColumn("mortality_pct", rnd(F.lit(100.0) * F.col("deaths") / F.col("total_patients"), 1))
+    return out.withColumn("mortality_pct", rnd(F.try_divide(F.lit(100.0) * F.col("deaths"), F.col("total_patients")), 1))
 
 
 def los_summary(cohort: DataFrame, approx_accuracy: int | None = None) -> DataFrame:

@@ -166,7 +166,9 @@ def fit_logistic(
             beta, g, h = cand, new_g, new_h
             change = abs(new_l - loglik)
             loglik = new_l
-            if np.max(np.abs(t * step)) < tol or change < tol * (abs(loglik) + 0.1):
+            # Under separation the likelihood settles while the coefficients still grow.
+            settled = np.max(np.abs(t * step)) < 1e-7 * (1.0 + np.max(np.abs(beta)))
+            if settled and change < tol * (abs(loglik) + 0.1):
                 break
         else:
             raise ModelFitError("no convergence: the estimates diverge, as under separation")
@@ -205,7 +207,8 @@ def profile_limits(
     Solves, for each term j and side, l(b) = l_max - q / 2 together with
     dl/db_k = 0 for every other k, by Newton's method from the Wald point.
     All unsolved limits advance together: one aggregation per iteration.
-    A limit that runs off to infinity or does not converge is ``None``.
+    A limit that runs off to infinity is ``None``; one that is still unsolved
+    after ``max_iter`` passes raises ``ModelFitError``.
     """
     rows = _cached(complete_rows(features, outcome, predictors).select(outcome, *predictors), features)
     try:
@@ -242,8 +245,10 @@ def profile_limits(
                 state[key] = new
                 if abs(new[j] - fit.coefficients[j]) > 1e3 * se:
                     done[key] = None
-                elif np.max(np.abs(step)) < 1e-10 * (1.0 + np.max(np.abs(beta))) and abs(resid[0]) < 1e-8:
+                elif np.max(np.abs(step)) < 1e-10 * (1.0 + np.max(np.abs(beta))) and abs(resid[0]) < 1e-8 + 1e-12 * abs(loglik):
                     done[key] = float(new[j])
+        if len(done) < len(state):
+            raise ModelFitError(f"confidence limits not solved after {max_iter} passes")
         out = {}
         for j, term in enumerate(fit.terms):
             out[term] = (done.get((j, -1)), done.get((j, 1)))

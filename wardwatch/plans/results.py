@@ -106,16 +106,18 @@ def write_outcome_analysis(spark: SparkSession, tables: dict[str, DataFrame], ou
 
 def discrepancy_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the stay-window and completeness checks and write the numbered log."""
-    log, _ = write_discrepancy_log(read_tables(spark, tables_dir), _out(spark, out_dir))
-    return log
+    out = _out(spark, out_dir)
+    log, _ = write_discrepancy_log(read_tables(spark, tables_dir), out)
+    return read_result_csv(spark, f"{out}/discrepancy_log", log.schema)
 
 
 def case_cohort_final(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the adult case cohort without High-severity patients and write it."""
     tables = read_tables(spark, tables_dir)
     entries = quality.log_entries(tables["icustays"], tables["admissions"])
-    final, _ = write_case_cohort(tables, entries, _out(spark, out_dir))
-    return final
+    out = _out(spark, out_dir)
+    write_case_cohort(tables, entries, out)
+    return read_result_csv(spark, f"{out}/cohort_final", CASE_COHORT_SCHEMA)
 
 
 def outcome_analysis(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -16,6 +16,6 @@ WHERE i.intime < a.admittime OR i.outtime > a.dischtime) q WHERE gap_hours_intim
 FROM icustays i JOIN admissions a ON i.hadm_id = a.hadm_id
 WHERE i.intime < a.admittime OR i.outtime > a.dischtime) q WHERE gap_hours_outtime < -6
   UNION ALL
-  SELECT 2, subject_id, hadm_id, NULL, 'Completeness', 'discharge_location', 'Discharge location not recorded', 'Medium', 'Query the missing value back to the submitting unit'
+  SELECT 2, subject_id, hadm_id, NULL, 'Completeness', 'discharge_location', 'discharge_location is null', 'Medium', 'Query the missing value back to the submitting unit'
   FROM admissions WHERE discharge_location IS NULL
 ) l

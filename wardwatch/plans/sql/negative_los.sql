@@ -1 +1 @@
-SELECT subject_id, hadm_id, stay_id, los, 'Negative ICU length of stay' AS flag FROM icustays WHERE los < 0
+SELECT subject_id, hadm_id, stay_id, los, 'los below 0' AS flag FROM icustays WHERE los < 0

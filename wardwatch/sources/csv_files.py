@@ -39,20 +39,31 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, keep_ex
     Gzipped files are decompressed by Spark; a gzip file cannot be split, so
     each file is read by one task: deliver a large extract as many files.
     The rows are spread by the first shuffle that follows.  Unknown extra columns are kept as text;
-    declared columns absent from the file come out null.
+    declared columns absent from the file come out null.  Files may differ in
+    the order of their columns; a row with more or fewer fields than its header
+    fails the read.
     """
-    raw = (
+    reader = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("encoding", "UTF-8")
-        .option("mode", "PERMISSIVE")
+        .option("mode", "FAILFAST")
         .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", True)
         .option("ignoreTrailingWhiteSpace", True)
+        .option("escape", '"')
         .option("nullValue", None)
         .option("emptyValue", "")
-        .csv(path)
     )
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in reader.csv(path).inputFiles():
+        by_header.setdefault(tuple(reader.csv(file).columns), []).append(file)
+    raw = None
+    for files in by_header.values():
+        part = reader.csv(files)
+        raw = part if raw is None else raw.unionByName(part, allowMissingColumns=True)
+    if raw is None:
+        raw = reader.csv(path)
     declared = {f.name: f.dataType for f in schema.fields}
     cols = []
     for f in schema.fields:
@@ -89,6 +100,9 @@ def ingest_tables(
 
 
 def _to_text(c: Column, dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.StringType):
+        # A text that reads like the missing token gets a backslash, which reading takes away.
+        return F.when(c.rlike(rf"^\\*{MISSING_TOKEN}$"), F.concat(F.lit("\\"), c)).otherwise(c)
     if isinstance(dtype, T.BooleanType):
         return F.when(c, F.lit("TRUE")).when(~c, F.lit("FALSE"))
     if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
@@ -120,7 +134,9 @@ def write_result_csv(df: DataFrame, path: str) -> int:
         .option("encoding", "UTF-8")
         .option("nullValue", MISSING_TOKEN)
         .option("emptyValue", '""')
-        .option("quoteAll", False)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return int(written.get["n"])
@@ -132,7 +148,11 @@ def read_result_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("encoding", "UTF-8")
+        .option("mode", "FAILFAST")
         .option("multiLine", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", MISSING_TOKEN)
         .option("emptyValue", "")
         .csv(path)
@@ -141,7 +161,7 @@ def read_result_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     for f in schema.fields:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, T.StringType):
-            cols.append(c.alias(f.name))
+            cols.append(F.regexp_replace(c, rf"^\\(\\*{MISSING_TOKEN})$", "$1").alias(f.name))
         elif isinstance(f.dataType, T.BooleanType):
             cols.append(F.when(c == "TRUE", F.lit(True)).when(c == "FALSE", F.lit(False)).alias(f.name))
         elif isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType)):

@@ -14,37 +14,37 @@ from wardwatch.sources.tables import ADMISSIONS_SCHEMA, DIAGNOSES_SCHEMA, ICUSTA
 from wardwatch.streaming import checks
 
 
-def missing_discharge_log(spark: SparkSession, admissions_dir: str, out_dir: str, checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
+def missing_discharge_log(spark: SparkSession, admissions_dir: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     stream = checks.read_stream(spark, admissions_dir, ADMISSIONS_SCHEMA, files_per_batch)
     checks.run(checks.start_missing_discharge_log(stream, out_dir, checkpoint))
     return checks.read_output(spark, out_dir)
 
 
-def case_diagnoses(spark: SparkSession, diagnoses_dir: str, out_dir: str, checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
+def case_diagnoses(spark: SparkSession, diagnoses_dir: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     stream = checks.read_stream(spark, diagnoses_dir, DIAGNOSES_SCHEMA, files_per_batch)
     checks.run(checks.start_case_diagnoses(stream, out_dir, checkpoint))
     return checks.read_output(spark, out_dir)
 
 
-def stay_window_check(spark: SparkSession, icustays_dir: str, admissions: DataFrame, out_dir: str, checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
+def stay_window_check(spark: SparkSession, icustays_dir: str, admissions: DataFrame, out_dir: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     stream = checks.read_stream(spark, icustays_dir, ICUSTAYS_SCHEMA, files_per_batch)
     checks.run(checks.start_stay_window_check(stream, admissions, out_dir, checkpoint))
     return checks.read_output(spark, out_dir)
 
 
-def high_severity_subjects(spark: SparkSession, icustays_dir: str, admissions: DataFrame, out_dir: str, checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
+def high_severity_subjects(spark: SparkSession, icustays_dir: str, admissions: DataFrame, out_dir: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     stream = checks.read_stream(spark, icustays_dir, ICUSTAYS_SCHEMA, files_per_batch)
     checks.run(checks.start_high_severity_subjects(stream, admissions, out_dir, checkpoint))
     return checks.read_output(spark, out_dir)
 
 
-def duplicate_admissions(spark: SparkSession, admissions_dir: str, out_dir: str, checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
+def duplicate_admissions(spark: SparkSession, admissions_dir: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     stream = checks.read_stream(spark, admissions_dir, ADMISSIONS_SCHEMA, files_per_batch)
     checks.run(checks.start_admission_versions(stream, out_dir, checkpoint))
     return checks.read_duplicate_admissions(spark, out_dir, ADMISSIONS_SCHEMA.fieldNames())
 
 
-def missingness_counts(spark: SparkSession, admissions_dir: str, out_dir: str, checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
+def missingness_counts(spark: SparkSession, admissions_dir: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     stream = checks.read_stream(spark, admissions_dir, ADMISSIONS_SCHEMA, files_per_batch)
     checks.run(checks.start_missingness_counts(stream, out_dir, checkpoint))
     return checks.read_missingness_counts(spark, out_dir, ADMISSIONS_SCHEMA.fieldNames(), "admissions")
