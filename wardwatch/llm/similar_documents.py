@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wardwatch.llm.components import components
 from wardwatch.llm.word_hashes import chunks, mix, signed, words_of
-from wardwatch.sources.staging import staged
+from wardwatch.sources.staging import drop_staged, staged
 
 SHINGLE_WORDS = 4
 PERCENT = 85
@@ -250,7 +250,8 @@ def _links(keyed: DataFrame, rows: DataFrame, shingle: int, percent: int) -> Dat
         F.min("key").alias("key"), F.first("degree").alias("degree"), F.first("size").alias("size"), F.first("sketch").alias("sketch")
     )
     sets = staged(sets, "meeting-sets")
-    met = staged(_distinct_meetings(met), "meetings")
+    every, met = met, staged(_distinct_meetings(met), "meetings")
+    drop_staged(every)
     described = sets.select("shingles", F.struct("degree", "shingles", "size", "sketch").alias("one"))
     centre = met.join(described, "shingles").groupBy("signature").agg(F.max("one").alias("centre"))
     first = (
@@ -287,7 +288,10 @@ def _links(keyed: DataFrame, rows: DataFrame, shingle: int, percent: int) -> Dat
         .distinct()
         .join(first, ["a", "b"], "left_anti")
     )
-    return links.union(staged(_verified(others, texts, shingle, percent), "other-links"))
+    links = links.union(staged(_verified(others, texts, shingle, percent), "other-links"))
+    for table in (first, texts, placed, left, sets, met):
+        drop_staged(table)
+    return links
 
 
 def similar_groups(
@@ -313,6 +317,7 @@ def similar_groups(
         rows.drop("signatures", "sketch").join(group, "shingles", "left").withColumn("component", F.coalesce("component", "shingles")),
         "components",
     )
+    drop_staged(rows)
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return placed.join(smallest, "component").select(
         "key",
