@@ -111,6 +111,17 @@ def discrepancy_log(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return read_result_csv(spark, f"{out}/discrepancy_log", log.schema)
 
 
+def unit_query_lists(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one list of open discrepancies per care unit, in place of those of an earlier run."""
+    tables = read_tables(spark, tables_dir, ("icustays", "admissions"))
+    entries = quality.log_entries(tables["icustays"], tables["admissions"])
+    lists = quality.unit_query_lists(entries, tables["icustays"])
+    path = f"{_out(spark, out_dir)}/unit_query_lists"
+    # The folder's name is a copy, so that the unit keeps its exact text.
+    lists.withColumn("list", F.col("care_unit")).write.mode("overwrite").partitionBy("list").parquet(path)
+    return spark.read.schema(lists.schema).parquet(path).select(*lists.columns)
+
+
 def case_cohort_final(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the adult case cohort without High-severity patients and write it."""
     tables = read_tables(spark, tables_dir)
