@@ -189,8 +189,11 @@ def _indexed(keyed: DataFrame, shingle: int, percent: int) -> DataFrame:
     )
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose texts are similar."""
+def _verified(pairs: DataFrame, keyed: DataFrame, sets: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The rows of the staged ``pairs`` (a, b) whose texts are similar.
+
+    Texts are large, so only those of sets in a pair are moved, one for each set.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,8 +207,17 @@ def _verified(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) ->
                 similar = 100 * common >= percent * (size_a + size_b - common)
                 yield part.select(["a", "b"]).filter(pa.array(similar))
 
+    members = pairs.select(F.explode(F.array("a", "b")).alias("shingles")).distinct()
+    members = staged(sets.select("key", "shingles").join(members, "shingles"), "members")
+    # A key stands for one text, so repeated rows are all that it can be shared by.
+    texts = keyed.select("key", "text").join(members, "key").dropDuplicates(["key"])
+    texts = staged(texts.select("shingles", "text"), "texts")
     a, b = (texts.select(F.col("shingles").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+    found = pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+    found = staged(found, "similar-pairs")
+    for table in (members, texts):
+        drop_staged(table)
+    return found
 
 
 def _distinct_meetings(met: DataFrame) -> DataFrame:
@@ -265,10 +277,7 @@ def _links(keyed: DataFrame, rows: DataFrame, shingle: int, percent: int) -> Dat
         .distinct()
     )
     first = staged(first, "central-pairs")
-    # One text for each set.
-    texts = keyed.select("key", "text").join(sets.select("key", "shingles"), "key").dropDuplicates(["shingles"])
-    texts = staged(texts.select("shingles", "text"), "texts")
-    links = staged(_verified(first, texts, shingle, percent), "central-links")
+    links = _verified(first, keyed, sets, shingle, percent)
     group = components(links).withColumnRenamed("node", "shingles")
     placed = met.join(group, "shingles", "left").withColumn("component", F.coalesce("component", "shingles"))
     placed = staged(placed, "placed")
@@ -288,8 +297,9 @@ def _links(keyed: DataFrame, rows: DataFrame, shingle: int, percent: int) -> Dat
         .distinct()
         .join(first, ["a", "b"], "left_anti")
     )
-    links = links.union(staged(_verified(others, texts, shingle, percent), "other-links"))
-    for table in (first, texts, placed, left, sets, met):
+    others = staged(others, "other-pairs")
+    links = links.union(_verified(others, keyed, sets, shingle, percent))
+    for table in (first, others, placed, left, sets, met):
         drop_staged(table)
     return links
 
