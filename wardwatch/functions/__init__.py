@@ -5,8 +5,9 @@ from wardwatch.functions.expressions import (
     days_between,
     hours_between,
     join_left,
+    named,
     rnd,
     strict_sum_if,
 )
 
-__all__ = ["age_band", "days_between", "hours_between", "join_left", "rnd", "strict_sum_if"]
+__all__ = ["age_band", "days_between", "hours_between", "join_left", "named", "rnd", "strict_sum_if"]

@@ -18,6 +18,11 @@ MICROS_PER_DAY = 86_400_000_000.0
 AGE_BANDS = (("Under 40", None), ("40-59", 40), ("60-79", 60), ("80 and over", 80))
 
 
+def named(column: str) -> Column:
+    """The column of exactly this name, whatever characters the name holds."""
+    return F.col("`" + column.replace("`", "``") + "`")
+
+
 def rnd(col: Column | str, digits: int) -> Column:
     """Round to ``digits`` decimals, exact halves to the even digit.
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardwatch.functions.expressions import named
 from wardwatch.operators.ordering import exact_quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -32,7 +33,7 @@ def as_number(col: str, dtype: T.DataType) -> Column:
     Timestamps are measured on their stored wall-clock value, whatever the
     session zone.
     """
-    c = F.col(f"`{col}`")
+    c = named(col)
     if isinstance(dtype, T.DateType):
         return F.unix_date(c).cast("double")
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
@@ -69,16 +70,18 @@ def table_structure(tables: Mapping[str, DataFrame], n_values: int = 3) -> DataF
     for name, df in tables.items():
         fields = df.schema.fields
         head = df.limit(n_values).select(
-            *[F.coalesce(F.col(f"`{f.name}`").cast("string"), F.lit("NA")).alias(f"__v{i}") for i, f in enumerate(fields)]
+            *[F.coalesce(named(f.name).cast("string"), F.lit("NA")).alias(f"__v{i}") for i, f in enumerate(fields)]
         )
         joined = head.agg(*[F.concat_ws(", ", F.collect_list(f"__v{i}")).alias(f"__v{i}") for i in range(len(fields))])
-        stacked = ", ".join(
-            f"'{f.name}', {i + 1}, '{f.dataType.simpleString()}', __v{i}" for i, f in enumerate(fields)
+        stacked = [
+            x
+            for i, f in enumerate(fields)
+            for x in (F.lit(f.name), F.lit(i + 1), F.lit(f.dataType.simpleString()), F.col(f"__v{i}"))
+        ]
+        part = joined.select(
+            F.lit(name).alias("table_name"),
+            F.stack(F.lit(len(fields)), *stacked).alias("column_name", "position", "data_type", "first_values"),
         )
-        part = joined.selectExpr(
-            f"'{name}' as table_name",
-            f"stack({len(fields)}, {stacked}) as (column_name, position, data_type, first_values)",
-        ).select("table_name", "column_name", F.col("position").cast("int"), "data_type", "first_values")
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -96,7 +99,7 @@ def column_summary(tables: Mapping[str, DataFrame], approx_accuracy: int | None
         fields = df.schema.fields
         aggs = []
         for i, f in enumerate(fields):
-            aggs.append(F.count_if(F.col(f"`{f.name}`").isNull()).alias(f"__m{i}"))
+            aggs.append(F.count_if(named(f.name).isNull()).alias(f"__m{i}"))
             if column_kind(f.dataType) != "text":
                 v = as_number(f.name, f.dataType)
                 aggs += [F.min(v).alias(f"__min{i}"), F.avg(v).alias(f"__avg{i}"), F.max(v).alias(f"__max{i}")]
@@ -106,16 +109,20 @@ def column_summary(tables: Mapping[str, DataFrame], approx_accuracy: int | None
         parts = []
         for i, f in enumerate(fields):
             kind = column_kind(f.dataType)
-            numeric = kind != "text"
-            q = (lambda k: f"__q{i}[{k}]") if (numeric and approx_accuracy) else (lambda k: "CAST(NULL AS DOUBLE)")
-            parts.append(
-                f"'{f.name}', '{kind}', __m{i}, "
-                + (f"__min{i}, {q(0)}, {q(1)}, __avg{i}, {q(2)}, __max{i}" if numeric else ", ".join(["CAST(NULL AS DOUBLE)"] * 6))
-            )
+            low = mean = high = none = F.lit(None).cast("double")
+            quartiles = [none] * 3
+            if kind != "text":
+                low, mean, high = (F.col(f"__{x}{i}") for x in ("min", "avg", "max"))
+                if approx_accuracy:
+                    quartiles = [F.col(f"__q{i}")[k] for k in range(3)]
+            q1, median, q3 = quartiles
+            parts += [F.lit(f.name), F.lit(kind), F.col(f"__m{i}"), low, q1, median, mean, q3, high]
         stats.append(
-            row.selectExpr(
-                f"'{name}' as table_name",
-                f"stack({len(fields)}, {', '.join(parts)}) as (column_name, kind, n_missing, min_value, q1, median, mean, q3, max_value)",
+            row.select(
+                F.lit(name).alias("table_name"),
+                F.stack(F.lit(len(fields)), *parts).alias(
+                    "column_name", "kind", "n_missing", "min_value", "q1", "median", "mean", "q3", "max_value"
+                ),
             )
         )
         numeric_fields = [f for f in fields if column_kind(f.dataType) != "text"]

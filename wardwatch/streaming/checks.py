@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from wardwatch.functions.expressions import rnd
+from wardwatch.functions.expressions import named, rnd
 from wardwatch.operators import cohorts, quality
 
 
@@ -104,17 +104,25 @@ def start_high_severity_subjects(icustays: DataFrame, admissions: DataFrame, out
 
 
 def start_admission_versions(admissions: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
-    """Running delivery counts per distinct whole admission row (a version)."""
-    counts = admissions.groupBy(*admissions.columns).agg(F.count(F.lit(1)).alias("n_deliveries"))
+    """Running delivery counts per distinct whole admission row (a version).
+
+    The state keeps a digest of the row instead of the row.  Each field goes in
+    with its length, so that fields can't run into each other, and null differs
+    from every text.
+    """
+    texts = [named(c).cast("string") for c in admissions.columns]
+    fields = [F.coalesce(F.concat(F.char_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    version = F.sha2(F.concat(*fields), 256).alias("version")
+    counts = admissions.groupBy("hadm_id", "subject_id", version).agg(F.count(F.lit(1)).alias("n_deliveries"))
     return _versioned(counts, out_dir, checkpoint)
 
 
-def read_duplicate_admissions(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFrame:
+def read_duplicate_admissions(spark: SparkSession, out_dir: str) -> DataFrame:
     """Admission ids delivered more than once, with deliveries and distinct versions.
 
     Counts only grow, so the latest count of a version is its maximum.
     """
-    versions = spark.read.parquet(out_dir).groupBy(*columns).agg(F.max("n_deliveries").alias("n"))
+    versions = spark.read.parquet(out_dir).groupBy("hadm_id", "subject_id", "version").agg(F.max("n_deliveries").alias("n"))
     per_id = versions.groupBy("hadm_id").agg(
         F.min("subject_id").alias("subject_id"),
         F.sum("n").cast("bigint").alias("n_rows"),
@@ -127,7 +135,7 @@ def start_missingness_counts(table: DataFrame, out_dir: str, checkpoint: str) ->
     """Running row count and null count of every column (a one-row global aggregate)."""
     counts = table.agg(
         F.count(F.lit(1)).alias("__rows"),
-        *[F.count_if(F.col(f"`{c}`").isNull()).alias(c) for c in table.columns],
+        *[F.count_if(named(c).isNull()).alias(c) for c in table.columns],
     )
     return _versioned(counts, out_dir, checkpoint)
 
@@ -136,8 +144,8 @@ def read_missingness_counts(spark: SparkSession, out_dir: str, columns: list[str
     """The latest running counts as missingness rows, most missing first, ties in column order."""
     raw = spark.read.parquet(out_dir)
     latest = raw.orderBy(F.desc("batch_id")).limit(1)
-    stacked = ", ".join(f"{i}, '{c}', `{c}`" for i, c in enumerate(columns))
-    long = latest.selectExpr("__rows", f"stack({len(columns)}, {stacked}) as (__pos, variable, n_missing)")
+    stacked = [x for i, c in enumerate(columns) for x in (F.lit(i), F.lit(c), named(c))]
+    long = latest.select("__rows", F.stack(F.lit(len(columns)), *stacked).alias("__pos", "variable", "n_missing"))
     return (
         long.where(F.col("n_missing") > 0)
         .select(

@@ -41,7 +41,7 @@ def high_severity_subjects(spark: SparkSession, icustays_dir: str, admissions: D
 def duplicate_admissions(spark: SparkSession, admissions_dir: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     stream = checks.read_stream(spark, admissions_dir, ADMISSIONS_SCHEMA, files_per_batch)
     checks.run(checks.start_admission_versions(stream, out_dir, checkpoint))
-    return checks.read_duplicate_admissions(spark, out_dir, ADMISSIONS_SCHEMA.fieldNames())
+    return checks.read_duplicate_admissions(spark, out_dir)
 
 
 def missingness_counts(spark: SparkSession, admissions_dir: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
