@@ -3,28 +3,30 @@
 import re
 from collections import Counter
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from wardwatch.llm.licence_notices import NOTICES, licence_labels
 from wardwatch.llm.quality_rules import good_documents, quality_verdicts
 from wardwatch.llm.repeated_spans import with_unique_text, without_repeats
 from wardwatch.llm.secret_ownership import PLACEHOLDER, secret_spans, without_secrets
-from wardwatch.llm.similar_documents import one_per_group, similar_groups
+from wardwatch.llm.similar_documents import one_per_group, signatures, similar_groups
 
 
 def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def expected_groups(texts):
+def expected_groups(texts, shingle=4, percent=85):
     sets = []
     for text in texts:
         words = words_of((text or "").lower())
-        sets.append({tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))} if words else set())
+        sets.append({tuple(words[i : i + shingle]) for i in range(max(1, len(words) - shingle + 1))} if words else set())
     group = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and 100 * len(a & b) >= 85 * len(a | b):
+            if a and 100 * len(a & b) >= percent * len(a | b):
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = [new if g == old else g for g in group]
     return {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))}
@@ -38,6 +40,28 @@ def test_similar_groups_equal_brute_force(documents, prose):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == expected_groups(texts)
 
 
+@pytest.mark.parametrize("percent", [50, 70, 80, 85, 100])
+def test_similar_sets_share_a_signature(percent):
+    random = np.random.default_rng(3)
+    for size in [*range(1, 40), 150, 700]:
+        for more in range(size * 100 // percent - size + 1):
+            # Sets of which one holds the other, and sets with as many exchanged shingles as may be.
+            swapped = (100 * size - percent * (size + more)) // (100 + percent)
+            for other in {0, swapped}:
+                hashes = random.integers(1, 1 << 63, size + more + other, np.uint64)
+                a, b = np.sort(hashes[:size]), np.sort(hashes[other:])
+                sizes = np.array([len(a), len(b)])
+                owner, signature = signatures(sizes, np.concatenate([a, b]), np.zeros(sizes.sum(), np.uint8), percent)
+                assert (a.tolist() == b.tolist()) or set(signature[owner == 0]) & set(signature[owner == 1]), (size, more, other)
+
+
+def test_small_sets_at_another_limit_equal_brute_force(documents, prose):
+    # Texts of which one holds the other with two words more: 8 of 10, 9 of 11 and 10 of 12 shingles.
+    texts = prose + [" ".join(f"{size}s{i}" for i in range(n + 4)) for size in (8, 9, 10) for n in (size, size + 2)]
+    rows = similar_groups(documents(texts), shingle=5, percent=80).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == expected_groups(texts, 5, 80)
+
+
 def test_one_document_per_group_stays(documents, prose):
     docs = documents(prose)
     kept = one_per_group(docs)

@@ -25,7 +25,6 @@ from wardwatch.sources.staging import drop_staged, staged
 
 SHINGLE_WORDS = 4
 PERCENT = 85
-SMALL_SET = 12
 BAND_GROWTH = 4
 SKETCH_WORDS = 16
 FREQUENT_SHINGLES = 1 << 16
@@ -37,6 +36,14 @@ def max_difference(sizes: np.ndarray, percent: int) -> np.ndarray:
     return (100 - percent) * sizes // (100 + percent)
 
 
+def small_set(percent: int) -> int:
+    """Largest size up to which similar sets are equal once each has lost at most one shingle.
+
+    The first ones that aren't are a set and one with two shingles more.
+    """
+    return 199 // max(1, 100 - percent)
+
+
 def shingle_sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
     """Size of each text's set, and the hashes of all sets, sorted within each; a shorter text is one shingle."""
     words = words_of(texts, fold=True)
@@ -57,9 +64,10 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
 
 
-def _segments(of: np.ndarray, hashes: np.ndarray, cost: np.ndarray, top: int, chosen: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Set number and signature of the ``chosen[i]`` cheapest segments of each set i, in the band of sets below ``top``."""
-    count = max(2, top // 3)
+def _segments(
+    of: np.ndarray, hashes: np.ndarray, cost: np.ndarray, top: int, count: int, chosen: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Set number and signature of the ``chosen[i]`` cheapest of ``count`` segments of each set i, in the band of sets below ``top``."""
     seed = np.uint64(top)
     segment = (mix(hashes + seed) % np.uint64(count)).astype(np.int64)
     place = of * count + segment
@@ -92,20 +100,23 @@ def signatures(sizes: np.ndarray, hashes: np.ndarray, cost: np.ndarray, percent:
         at = _ranges(first[rows], sizes[rows])
         return np.repeat(np.arange(len(rows)), sizes[rows]), at
 
-    rows = np.flatnonzero((sizes > 0) & (sizes <= SMALL_SET))
+    small = small_set(percent)
+    rows = np.flatnonzero((sizes > 0) & (sizes <= small))
     if len(rows):
         of, at = members(rows)
         codes = mix(hashes[at])
         whole = np.add.reduceat(codes, np.cumsum(sizes[rows]) - sizes[rows])
         found += [(rows, mix(whole)), (rows[of], mix(whole[of] - codes))]
-    low, top = SMALL_SET + 1, (SMALL_SET + 1) * BAND_GROWTH
+    low, top = small + 1, (small + 1) * BAND_GROWTH
     while low <= partner.max(initial=0):
         # A set just below a band can be similar to one in it.
         rows = np.flatnonzero((sizes < top) & (partner >= low))
+        # One segment more than can differ between the largest sets, so that one is always equal.
+        count = max(top // 3, int(max_difference(top + top * 100 // percent, percent)) + 1)
         for some in np.array_split(rows, max(1, len(rows) * top // (1 << 22))) if len(rows) else []:
             of, at = members(some)
             chosen = max_difference(sizes[some] + partner[some], percent) + 1
-            owner, signature = _segments(of, hashes[at], cost[at], top, chosen)
+            owner, signature = _segments(of, hashes[at], cost[at], top, count, chosen)
             found.append((some[owner], signature))
         low, top = top, top * BAND_GROWTH
     if not found:
