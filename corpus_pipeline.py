@@ -29,8 +29,8 @@ def reject_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return one_per_group(docs)
+    """Keep one document of each group that shares at least 80 % of its runs of five words."""
+    return one_per_group(docs, shingle=5, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -348,13 +348,19 @@ def similar_groups(
     )
 
 
-def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def one_per_group(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shingle: int = SHINGLE_WORDS,
+    percent: int = PERCENT,
+) -> DataFrame:
     """The rows of ``docs`` with the smallest id of their group, columns unchanged.
 
     Texts without words all stay.  Of rows with the same id in one group, one
     stays.
     """
-    groups = similar_groups(docs, id_col, text_col).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    groups = similar_groups(docs, id_col, text_col, shingle, percent).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     alone = F.when(F.col("n_shingles") == 0, F.col("key"))
     chosen = groups.groupBy("component_id", alone.alias("alone")).agg(F.min("key").alias("_key")).select("_key")
     keyed = docs.select(
