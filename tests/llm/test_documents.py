@@ -138,6 +138,21 @@ def test_secrets_are_found_and_masked(documents):
     assert masked.where(F.col("text").contains(copied)).count() == 3
 
 
+def test_tokens_of_few_owners_are_live_and_of_many_copied(documents):
+    # Tokens made up for this test.
+    forms = ["ghp_" + "{0}aB3" * 9, "xoxb-" + "{0}12-" * 6, "eyJ{0}bGciOiJIUzI.eyJ{0}dWIiOiI.{0}c2lnbmF0dXJl", "{0}Qz7/" * 10]
+    shared, copied = ([form.format(x) for form in forms] for x in "kw")
+    docs = documents([f"see {x} here" for x in shared + copied], "a/x")
+    docs = docs.union(documents([f"see {x} here" for x in shared + copied], "b/x")).union(documents([f"see {x} here" for x in copied], "c/x"))
+    spans = secret_spans(docs).select(F.explode("spans").alias("x")).select("x.*").where("start = 4")
+    assert {(r["copied"], r["repositories"]): r["count"] for r in spans.groupBy("copied", "repositories").count().collect()} == {
+        (False, 2): 8,
+        (True, 3): 12,
+    }
+    texts = [r["text"] for r in without_secrets(docs).collect()]
+    assert texts.count(f"see {PLACEHOLDER} here") == 8 and all(texts.count(f"see {x} here") == 3 for x in copied)
+
+
 def test_empty_tables_give_no_rows(documents):
     none = documents([])
     for rows in (

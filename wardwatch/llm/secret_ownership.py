@@ -2,8 +2,8 @@
 
 Patterns find candidates in every text.  The hash of each candidate is counted
 over the whole corpus: in how many repositories and with how many owners it
-occurs.  A value that many owners share is a copied example; one that a single
-owner has looks live.  Only Spark's own functions run, no Python.
+occurs.  A value that many owners share is a copied example; one that few have
+looks live.  Only Spark's own functions run, no Python.
 """
 
 from __future__ import annotations
@@ -107,9 +107,10 @@ def secret_spans(
 ) -> DataFrame:
     """One row per document: row, key, doc_id and ``spans`` (start, order, end, kind, repositories, copied).
 
-    Passwords, access keys and long hexadecimal values always count.  Other forms
-    count where they overlap none of those and a single owner has them.  Null and
-    empty texts have no spans; a null repository is an owner of its own.
+    Passwords, access keys and long hexadecimal values always count, other forms
+    where they overlap none of those.  A value of any kind is ``copied`` if at least
+    COPIED_OWNERS owners have it.  Null and empty texts have no spans; a null
+    repository is an owner of its own.
     """
     found = staged(secret_candidates(docs, id_col, text_col, repository_col), "secrets")
     base = F.col("kind").isin(BASE_KINDS)
@@ -118,7 +119,7 @@ def secret_spans(
     next_start = F.min(F.when(base, F.col("start"))).over(by_start.rowsBetween(Window.currentRow, Window.unboundedFollowing))
     free = (F.coalesce(last_end, F.lit(0)) <= F.col("start")) & (F.coalesce(next_start, F.col("end")) >= F.col("end"))
     owned = found.withColumn("free", free).join(ownership(found), "value_hash", "left")
-    counts = base | (F.col("free") & (F.col("owners") == 1))
+    counts = base | F.col("free")
     span = F.struct(
         "start",
         F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).alias("order"),
