@@ -100,3 +100,7 @@ def test_main_text_of_pages(spark):
     assert out[7] == "Head 7 First & bold text of page 7, long enough to count. Second part 7."
     assert out[60] == "" and out[61] == "" and len(out) == 63
     assert main_text(pages.limit(0)).count() == 0
+    plain = pages.where("page_id < 9").withColumn("page_id", F.col("page_id") + 100)
+    plain = plain.withColumn("html", F.regexp_replace("html", "<(/?)article>", "<$1div>"))
+    both = {r["page_id"]: r["text"] for r in main_text(pages.union(plain)).collect()}
+    assert [both[i + 100] for i in range(9)] == [out[i] for i in range(9)]

@@ -122,11 +122,14 @@ def page_nodes(page: str) -> list[Node]:
 
 
 def node_features(nodes: list[Node]) -> np.ndarray:
-    """One row per node: subtree density, links, attribute words, tag, depth and sibling statistics."""
+    """One row per node: subtree density, links, attribute words, tag, depth and sibling statistics.
+
+    Article tags are left out: the labels follow from them, and pages without such a tag have main text too.
+    """
     n = len(nodes)
     parent = np.array([x.parent for x in nodes])
     own = np.zeros((n, 4))  # characters, linked characters, nodes, text blocks
-    inside, rank, children = np.zeros((n, 5)), np.zeros(n), np.zeros(n)
+    inside, rank, children = np.zeros((n, 4)), np.zeros(n), np.zeros(n)
     for i, node in enumerate(nodes):
         own[i] = node.chars, min(node.linked, node.chars), 1, node.chars > 0
         if i:
@@ -134,9 +137,7 @@ def node_features(nodes: list[Node]) -> np.ndarray:
             inside[i, 0] += 1
             rank[i] = children[node.parent]
             children[node.parent] += 1
-        inside[i, 1:] += (
-            node.tag in ARTICLE_TAGS, node.tag in SIDE_TAGS, bool(node.words & SIDE_WORDS), bool(node.words & TEXT_WORDS)
-        )
+        inside[i, 1:] += node.tag in SIDE_TAGS, bool(node.words & SIDE_WORDS), bool(node.words & TEXT_WORDS)
     before = np.cumsum(own[:, 0]) - own[:, 0]
     below = own.copy()
     for i in range(n - 1, 0, -1):
@@ -258,8 +259,8 @@ def main_text(pages: DataFrame, html_col: str = "html", url_col: str = "url") ->
         for low in range(0, len(pages), PAGES_AT_ONCE):
             trees = [page_nodes(page or "") for page in pages.iloc[low : low + PAGES_AT_ONCE]]
             features = np.concatenate([node_features(nodes) for nodes in trees])
-            # Columns 9 and 10: side elements and side words at or above the node.
-            scores = forest.scores(features) if forest.trees else np.where(features[:, 9:11].any(1), -1.0, 1.0)
+            # Columns 8 and 9: side elements and side words at or above the node.
+            scores = forest.scores(features) if forest.trees else np.where(features[:, 8:10].any(1), -1.0, 1.0)
             borders = np.cumsum([len(nodes) for nodes in trees])[:-1]
             out += [kept_text(nodes, score) for nodes, score in zip(trees, np.split(scores, borders), strict=True)]
         return type(pages)(out, dtype=object)
