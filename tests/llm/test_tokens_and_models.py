@@ -6,11 +6,12 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from wardwatch.llm import page_text
 from wardwatch.llm.byte_pairs import vocabulary_path
 from wardwatch.llm.exact_neighbours import best_matches
 from wardwatch.llm.language_kernel import languages
 from wardwatch.llm.packing import pack, packed_sequences
-from wardwatch.llm.page_text import main_text
+from wardwatch.llm.page_text import article_labels, main_text, marks_article, page_nodes, trained
 from wardwatch.llm.word_transducer import decoded, encoded
 
 
@@ -104,3 +105,17 @@ def test_main_text_of_pages(spark):
     plain = plain.withColumn("html", F.regexp_replace("html", "<(/?)article>", "<$1div>"))
     both = {r["page_id"]: r["text"] for r in main_text(pages.union(plain)).collect()}
     assert [both[i + 100] for i in range(9)] == [out[i] for i in range(9)]
+
+
+def test_few_marked_pages_among_many_are_learnt_from(spark, monkeypatch):
+    monkeypatch.setattr(page_text, "SAMPLE_PAGES", 10)
+    marked = "<nav>menu</nav><article><p>Text of a page, long enough to count.</article>"
+    rows = [(f"http://host/{i}", marked if i % 100 == 0 else "<!-- <article> --><p>Other text") for i in range(4000)]
+    assert trained(spark.createDataFrame(rows, "url string, html string")).trees
+
+
+def test_marked_pages_are_those_with_labels():
+    pages = ["", "<p>a", "<main>a", "<!-- <article> -->a", "<script><article></script>", "<div title='<main>'>a", "<template><article>a"]
+    pages += ["<svg><main>a</main></svg><article>b", "<mainly>a", "<head><title>t</title></head><ARTICLE class='x'>a</ARTICLE>b"]
+    assert [marks_article(page) for page in pages] == [article_labels(page_nodes(page)) is not None for page in pages]
+    assert sum(map(marks_article, pages)) == 3

@@ -59,8 +59,11 @@ class Node:
     linked: int = 0
 
 
-def page_nodes(page: str) -> list[Node]:
-    """Elements and text blocks in page order, parents first; scripts, styles and other unseen parts have no text."""
+def page_nodes(page: str, until: frozenset[str] = frozenset()) -> list[Node]:
+    """Elements and text blocks in page order, parents first; scripts, styles and other unseen parts have no text.
+
+    Reading ends at the first element with a tag in ``until`` that isn't in an unseen part.
+    """
     nodes, open_nodes, names = [Node("#root", -1)], [0], ["#root"]
     links, at, block = 0, 0, None
 
@@ -107,6 +110,8 @@ def page_nodes(page: str) -> list[Node]:
                 close(len(names) - 1)
         words = frozenset(w for value in _NAMES.findall(attributes) for w in _WORD.findall(value.lower()))
         nodes.append(Node(tag, open_nodes[-1], words))
+        if tag in until and UNSEEN.isdisjoint(names):
+            return nodes
         open_nodes.append(len(nodes) - 1)
         names.append(tag)
         links = 0
@@ -154,6 +159,11 @@ def node_features(nodes: list[Node]) -> np.ndarray:
     ).astype(np.float64)
 
 
+def marks_article(page: str) -> bool:
+    """Whether ``article_labels`` has labels for a page; reads no further than its first article tag."""
+    return page_nodes(page, ARTICLE_TAGS)[-1].tag in ARTICLE_TAGS
+
+
 def article_labels(nodes: list[Node]) -> np.ndarray | None:
     """Whether each node holds main text, for pages that mark their article; None for others."""
     if not any(node.tag in ARTICLE_TAGS for node in nodes):
@@ -207,7 +217,15 @@ def trained(pages: DataFrame, html_col: str = "html", url_col: str = "url") -> F
     Without such pages there are no trees, and all text outside menus, forms and
     the like counts as main text.
     """
-    share = min(1.0, SAMPLE_PAGES / max(1, pages.count()))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [sum(marks_article(page.as_py()) for page in batch.column(0))]})
+
+    # Only pages that name such a tag somewhere need to be read.
+    named = pages.where(F.col(html_col).rlike("(?i)<(article|main)")).select(html_col)
+    marked = named.mapInArrow(count, "n long").agg(F.sum("n")).first()[0] or 0
+    share = min(1.0, SAMPLE_PAGES / max(1, marked))
     few = pages.where(F.pmod(F.xxhash64(url_col), F.lit(1 << 30)) < F.lit(int(share * (1 << 30)))).select(html_col)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
