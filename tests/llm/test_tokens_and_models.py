@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wardwatch.llm import page_text
+from wardwatch.llm import packing, page_text
 from wardwatch.llm.byte_pairs import vocabulary_path
 from wardwatch.llm.exact_neighbours import best_matches
 from wardwatch.llm.language_kernel import languages
@@ -53,6 +53,17 @@ def test_local_search_empties_a_sequence():
     assert max(np.bincount(number, weights=lengths)) <= 10
 
 
+def test_groups_share_their_last_sequences(documents, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 12)
+    # Six tokens each with the end of the document: 72 a group, and 720 in all.
+    docs = documents(["one two three four five"] * 120).coalesce(1)
+    rows = packed_sequences(docs, size=64).collect()
+    assert sorted(r["doc_id"] for r in rows) == list(range(120)) and {r["length"] for r in rows} == {6}
+    places = {(r["sequence_id"], r["offset"]) for r in rows}
+    assert len(places) == 120 and max(offset for _, offset in places) <= 58
+    assert len({sequence for sequence, _ in places}) == 12
+
+
 def test_search_equals_brute_force(spark):
     random = np.random.default_rng(5)
     vectors = random.normal(size=(300, 7))

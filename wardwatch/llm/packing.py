@@ -3,7 +3,8 @@
 Documents are cut only where they are longer than a sequence.  Pieces are dealt
 evenly into groups of a few thousand; each group is packed best-fit, and a local
 search then moves and swaps pieces between its underfull sequences until some of
-them are empty.  A group wastes less than one sequence, whatever the corpus size.
+them are empty.  What the groups leave in sequences with much room is packed once
+more, together with that of other groups.
 """
 
 from __future__ import annotations
@@ -19,12 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.llm.byte_pairs import vocabulary, vocabulary_path
-from wardwatch.sources.staging import staged
+from wardwatch.sources.staging import drop_staged, staged
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 4000
 END_OF_DOCUMENT = 0
 SEARCH_STEPS = 2000
+# Sequences with more than this share of their tokens free are packed again.
+MUCH_ROOM = 1 / 8
 
 
 def _pieces(docs: DataFrame, id_col: str, text_col: str, size: int, path: str) -> DataFrame:
@@ -168,27 +171,44 @@ def packed_sequences(
     """
     pieces = staged(_pieces(docs, id_col, text_col, size, vocabulary_path(tokenizer_file)), "pieces")
     groups = max(1, -(-pieces.count() // GROUP_PIECES))
+    columns = (
+        f"doc_id {pieces.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long,"
+        " ids_crc32 long, sequence_id long, offset long"
+    )
 
     def fill(group: pa.Table) -> pa.Table:
-        number, offset = pack(group.column("length").to_numpy(), size)
+        lengths = group.column("length").to_numpy()
+        number, offset = pack(lengths, size)
         sequence = (group.column("group").to_numpy() << 32) + number
+        room = size - np.bincount(number, weights=lengths)[number]
         return (
             group.drop_columns(["group"])
             .append_column("sequence_id", pa.array(sequence))
             .append_column("offset", pa.array(offset))
+            .append_column("loose", pa.array(room > MUCH_ROOM * size))
         )
 
+    def refill(group: pa.Table) -> pa.Table:
+        group = group.drop_columns(["group"])
+        number, offset = pack(group.column("length").to_numpy(), size)
+        used, number = np.unique(number, return_inverse=True)
+        sequences = np.unique(group.column("sequence_id").to_numpy())
+        if len(used) >= len(sequences):
+            return group
+        group = group.drop_columns(["sequence_id", "offset"])
+        return group.append_column("sequence_id", pa.array(sequences[number])).append_column("offset", pa.array(offset))
+
     # Pieces are numbered within their task, so that each group gets an even share of every task.
-    return (
-        pieces.withColumn("group", F.col("dealt") % groups)
-        .drop("dealt")
-        .groupBy("group")
-        .applyInArrow(
-            fill,
-            f"doc_id {pieces.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long,"
-            " ids_crc32 long, sequence_id long, offset long",
-        )
-    )
+    dealt = pieces.withColumn("group", F.col("dealt") % groups).drop("dealt")
+    packed = dealt.groupBy("group").applyInArrow(fill, f"{columns}, loose boolean")
+    if groups == 1:
+        return packed.drop("loose")
+    packed = staged(packed, "packed")
+    drop_staged(pieces)
+    loose = packed.where("loose").drop("loose")
+    again = max(1, -(-loose.count() // GROUP_PIECES))
+    loose = loose.withColumn("group", F.shiftright("sequence_id", 32) % again)
+    return packed.where("not loose").drop("loose").union(loose.groupBy("group").applyInArrow(refill, columns))
 
 
 def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
