@@ -4,8 +4,8 @@ A vector is cut into slices of dimensions, and a score is the sum of its slice
 scores.  First every slice lists its own best vectors per query; their full
 scores give a cutoff that the true top k can't fall below.  A vector that reaches
 the cutoff must reach an equal share of it in at least one slice, so in the
-second pass each slice collects only such entries.  Last, those few are scored in
-full.  Queries and vectors meet in blocks of bounded size.
+second pass only such entries are ranked.  Both passes add up the full score of
+every query and vector.  Queries and vectors meet in blocks of bounded size.
 """
 
 from __future__ import annotations
