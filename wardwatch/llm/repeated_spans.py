@@ -1,10 +1,9 @@
 """Removal of long word sequences that occur more than once in the corpus.
 
-The words of all texts form a De Bruijn graph whose edges are runs of a few
-words.  Every window of a text is led by the edge with the smallest hash in it;
-neighbouring windows with the same leader are one path.  Where a leader is
-followed by one path only, the graph doesn't branch and the whole path repeats.
-Where it branches, one occurrence of each path is looked up in its source and
+Windows are grouped by minimisers: every window of a text is led by the run of a
+few words with the smallest hash in it, and neighbouring windows with the same
+leader are one path.  Where a leader has one path only, the whole path repeats.
+Where it has several, one occurrence of each path is looked up in its source and
 its windows are compared one by one.  Most of a repeated passage is so settled
 by a few rows instead of one per window.
 """
