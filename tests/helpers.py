@@ -8,7 +8,7 @@ import math
 import duckdb
 import numpy as np
 
-TABLES = ("patients", "admissions", "icustays", "diagnoses", "audit_notes")
+TABLES = ("patients", "admissions", "admission_deliveries", "icustays", "diagnoses", "audit_notes")
 
 
 def duck_rows(tables_dir: str, sql: str):

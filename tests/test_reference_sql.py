@@ -32,6 +32,7 @@ def test_matches_reference_sql(spark, data_dir, name):
 ODD_NAMES = [
     "first_row_per_patient", "discrepancy_log", "case_cohort", "cohort_flow", "missingness_all_tables",
     "admission_quality_flags", "quality_rule_counts", "column_summary", "stay_gap_hours", "duplicate_admissions",
+    "icu_readmissions", "discrepancy_resolution", "case_incidence", "missed_case_codes", "mortality_after_discharge",
 ]
 
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardwatch.sources.staging import drop_staged, staged
+
 
 def drop_exact_copies(df: DataFrame) -> DataFrame:
     """One row per distinct whole row; nulls equal nulls, text compared exactly.
@@ -81,6 +83,51 @@ def merge_deliveries(target: DataFrame, deliveries: DataFrame, key: str, order_c
     return merged.unionByName(unkeyed).unionByName(added)
 
 
+def merge_into_table(path: str, delivery: DataFrame, key: str, part: str) -> None:
+    """Merge ``delivery`` by ``key`` into the Parquet table at ``path``, which is stored by column ``part``.
+
+    A delivery of new keys alone is appended.  Otherwise the parts that its rows
+    belong to, and those that hold earlier rows of its keys, are rewritten, and no
+    others; finding them reads the key column alone.  The merged rows are written in
+    full before they replace anything, and merging the same delivery again changes
+    nothing, so an interrupted merge can be repeated.
+    """
+    target = delivery.sparkSession.read.schema(delivery.schema).parquet(path)
+    keys = delivery.select(F.col(key).alias("__key")).distinct()
+    held = {row[0] for row in target.join(keys, F.col(key).eqNullSafe(F.col("__key")), "left_semi").select(part).distinct().collect()}
+    if not held:
+        merge_delivery(target.where(F.lit(False)), delivery, key).write.mode("append").partitionBy(part).parquet(path)
+        return
+    touched = held | {row[0] for row in delivery.select(part).distinct().collect()}
+    inside = F.col(part).isin([x for x in touched if x is not None]) | (F.col(part).isNull() & F.lit(None in touched))
+    merged = staged(merge_delivery(target.where(inside), delivery, key), "merged")
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
+    filled = {row[0] for row in merged.select(part).distinct().collect()}
+    for emptied in (x for x in touched if x is not None and x not in filled):
+        # A part that lost its last row to another one keeps a file without rows.
+        merged.drop(part).limit(0).write.mode("overwrite").parquet(f"{path}/{part}={emptied}")
+    drop_staged(merged)
+
+
+def apply_deliveries(deliveries: DataFrame, path: str, key: str, order_col: str) -> DataFrame:
+    """Store a table at ``path`` and merge every delivery into it, in ascending ``order_col``.
+
+    Rows of equal ``order_col`` are one delivery.  A table of an earlier run at
+    ``path`` is replaced.
+    """
+    spark = deliveries.sparkSession
+    columns = [c for c in deliveries.columns if c != order_col]
+    schema = deliveries.select(*columns, order_col).schema
+    apart = staged(deliveries, "deliveries", [order_col]).select(schema.names)
+    orders = sorted(row[0] for row in apart.select(order_col).distinct().collect() if row[0] is not None)
+    first, *later = [apart.where(F.col(order_col) == order) for order in orders] or [apart]
+    merge_delivery(spark.createDataFrame([], schema), first, key).write.mode("overwrite").partitionBy(order_col).parquet(path)
+    for delivery in later:
+        merge_into_table(path, delivery, key, order_col)
+    drop_staged(apart)
+    return spark.read.schema(schema).parquet(path)
+
+
 def current_versions(df: DataFrame, key: str = "hadm_id") -> DataFrame:
     """Resolve each key to one current record, with the number of distinct versions.
 

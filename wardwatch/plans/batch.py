@@ -12,9 +12,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.operators import cohorts, outcomes, profiling, quality, reporting, risk, versions
+from wardwatch.operators import cohorts, followup, outcomes, profiling, quality, reporting, risk, versions
 from wardwatch.session import output_dir
-from wardwatch.sources.tables import CLINICAL_TABLES, read_table, read_tables
+from wardwatch.sources.staging import staged
+from wardwatch.sources.tables import ADMISSIONS_SCHEMA, CLINICAL_TABLES, read_table, read_tables
 
 
 def _icu(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -425,22 +426,56 @@ def admissions_current_version(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def admissions_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge yearly deliveries of admissions into a keyed target, in year order.
-
-    Deliveries are the admissions of one calendar year of admittime, applied
-    in ascending year to a target that starts empty: a later delivery
-    replaces the rows of the ids it carries.  All deliveries are applied in
-    one ordered merge (equal to merging them one by one) and the target is
-    written once as Parquet.  Merging a delivery into the written target
-    again with ``versions.merge_delivery`` leaves it unchanged.
+    """Merge yearly deliveries of admissions into a stored table, in year order.
+
+    Deliveries are the admissions of one calendar year of admittime.  The table is
+    stored by that year, so each delivery rewrites its own part and those that
+    hold earlier rows of its admissions; applying one again changes nothing.
     """
     path = f"{(out_dir or output_dir(spark)).rstrip('/')}/admissions_upsert"
-    admissions = read_table(spark, tables_dir, "admissions")
-    deliveries = admissions.withColumn("delivery_year", F.year("admittime"))
-    empty = spark.createDataFrame([], admissions.schema)
-    target = versions.merge_deliveries(empty, deliveries, "hadm_id", "delivery_year")
-    target.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    deliveries = read_table(spark, tables_dir, "admissions").withColumn("delivery_year", F.year("admittime"))
+    return versions.apply_deliveries(deliveries, path, "hadm_id", "delivery_year").drop("delivery_year")
+
+
+# --- follow-up ------------------------------------------------------------------------------
+
+
+def icu_readmissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Continuous times in intensive care, with each return within 48 hours marked."""
+    return followup.icu_episodes(read_table(spark, tables_dir, "icustays"))
+
+
+def discrepancy_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Queries about a missing discharge location: answered or open, by which delivery, after how many days."""
+    return followup.query_resolution(read_table(spark, tables_dir, "admission_deliveries"))
+
+
+def mortality_after_discharge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deaths within 30, 90 and 365 days after ICU patients left hospital alive, per age band."""
+    return followup.mortality_after_discharge(_patient_rows(spark, tables_dir), read_table(spark, tables_dir, "patients"))
+
+
+def case_incidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cardiac arrests per 1,000 admissions and their survival, in total and per admission type."""
+    t = read_tables(spark, tables_dir)
+    cases = cohorts.case_diagnoses(t["diagnoses"])
+    return followup.case_incidence(t["admissions"], t["patients"], cases, _high_subjects(spark, tables_dir))
+
+
+def missed_case_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Diagnosis rows that the case cohort misses because of a misspelt code or a wrong coding version."""
+    return followup.missed_case_codes(read_table(spark, tables_dir, "diagnoses"))
+
+
+def audit_revision(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit counts over the admissions as first delivered and as they stand now, with their change."""
+    t = read_tables(spark, tables_dir, ("icustays", "patients", "diagnoses"))
+    deliveries = read_table(spark, tables_dir, "admission_deliveries")
+    first, current = (
+        followup.audit_counts(staged(version, "admissions-version"), **t)
+        for version in followup.first_and_current(deliveries, ADMISSIONS_SCHEMA.fieldNames())
+    )
+    return followup.audit_revision(first, current)
 
 
 # --- report tables --------------------------------------------------------------------------

@@ -9,6 +9,7 @@ Python process ends.
 from __future__ import annotations
 
 import atexit
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,8 +23,8 @@ def _file_system(spark: SparkSession, path: str):
     return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target
 
 
-def staged(frame: DataFrame, purpose: str) -> DataFrame:
-    """Write ``frame`` as Parquet to a fresh shared folder and read it back.
+def staged(frame: DataFrame, purpose: str, parts: Sequence[str] = ()) -> DataFrame:
+    """Write ``frame`` as Parquet to a fresh shared folder, stored by the columns ``parts``, and read it back.
 
     The shuffle files behind it are of no more use; Spark removes them once the
     driver's JVM has collected its garbage, so that is asked for here instead of
@@ -31,7 +32,10 @@ def staged(frame: DataFrame, purpose: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_dir(spark, purpose)
-    frame.write.parquet(path)
+    if parts:
+        frame.repartition(*parts).write.partitionBy(*parts).parquet(path)
+    else:
+        frame.write.parquet(path)
     _written.append((spark, path))
     spark._jvm.System.gc()
     return spark.read.schema(frame.schema).parquet(path)
@@ -50,8 +54,8 @@ def staged_file(spark: SparkSession, content: bytes, purpose: str) -> str:
 
 def drop_staged(frame: DataFrame) -> None:
     """Remove the folders that ``frame`` reads, if they were staged by this process."""
-    files = {name.rsplit("/", 1)[0].split(":", 1)[-1].lstrip("/") for name in frame.inputFiles()}
-    for spark, path in [x for x in _written if x[1].split(":", 1)[-1].lstrip("/") in files]:
+    files = frame.inputFiles()
+    for spark, path in [x for x in _written if any(f"/{x[1].rsplit('/', 1)[-1]}/" in name for name in files)]:
         system, target = _file_system(spark, path)
         system.delete(target, True)
         _written.remove((spark, path))
