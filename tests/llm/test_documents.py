@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardwatch.llm.licence_notices import NOTICES, licence_labels
+from wardwatch.llm.minhash_groups import COORDINATES, minhash_groups, rarest_posts
 from wardwatch.llm.quality_rules import good_documents, quality_verdicts
 from wardwatch.llm.repeated_spans import with_unique_text, without_repeats
 from wardwatch.llm.secret_ownership import PLACEHOLDER, secret_spans, without_secrets
@@ -160,3 +161,34 @@ def test_empty_tables_give_no_rows(documents):
         licence_labels(none), secret_spans(none), without_secrets(none),
     ):
         assert rows.count() == 0
+
+
+@pytest.mark.parametrize(("shingle", "percent"), [(3, 85), (5, 60)])
+def test_minhash_groups_equal_brute_force(documents, prose, shingle, percent):
+    base = [f"c{i}" for i in range(120)]
+    # A chain of copies that each drop some more words, and copies with one changed word each.
+    texts = prose + [" ".join(base[3 * i :]) for i in range(12)] + prose[:3]
+    texts += [" ".join([*base[:i], "new", *base[i + 1 :]]) for i in range(0, 120, 7)] + [f"two words{i}" for i in range(50)]
+    rows = minhash_groups(documents(texts), shingle=shingle, percent=percent).collect()
+    want = expected_groups(texts, shingle, percent)
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in rows} == {i: (*x, x[1] == i) for i, x in want.items()}
+
+
+def test_no_documents_have_no_minhash_groups(documents):
+    assert minhash_groups(documents([])).collect() == []
+    assert [tuple(r)[1:] for r in minhash_groups(documents([None])).collect()] == [(0, 0, 0, True)]
+
+
+def test_posts_meet_every_pair_with_enough_matches(spark):
+    # Signatures made up for the test: random ones, and some that share a given number of values with another.
+    random = np.random.default_rng(5)
+    signatures_of = random.integers(0, 1 << 62, (60, COORDINATES))
+    for i in range(1, 60):
+        shared = random.permutation(COORDINATES)[: random.integers(20, COORDINATES + 1)]
+        signatures_of[i, shared] = signatures_of[random.integers(0, i), shared]
+    sets = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(signatures_of)], "shingles long, signature array<long>")
+    lists = {}
+    for row in rarest_posts(sets, 40).collect():
+        lists.setdefault(row["post"], set()).add(row["shingles"])
+    pairs = {(a, b) for a in range(60) for b in range(a) if (signatures_of[a] == signatures_of[b]).sum() >= 40}
+    assert pairs and all(any({a, b} <= inside for inside in lists.values()) for a, b in pairs)

@@ -59,6 +59,14 @@ def shingle_sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]
     return np.bincount(text[new], minlength=len(texts)), hashes[new]
 
 
+def set_codes(sizes: np.ndarray, hashes: np.ndarray, keys: pa.Array) -> np.ndarray:
+    """One number for each text's set, the same for equal sets; texts without shingles keep the number in ``keys``."""
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes), dtype=np.uint64)])
+    ends = np.cumsum(sizes)
+    whole = signed(mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)))
+    return np.where(sizes > 0, whole, keys.to_numpy())
+
+
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """start .. start + length - 1 for each pair, in one array."""
     return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
@@ -88,7 +96,7 @@ def _segments(
 
 
 def signatures(sizes: np.ndarray, hashes: np.ndarray, cost: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Set number and signature; two similar sets that differ share at least one signature.
+    """Set number and signature; two similar sets that differ share at least one signature.  Some sets have none.
 
     ``cost`` grades each shingle by how frequent it is in the corpus.
     """
@@ -106,7 +114,11 @@ def signatures(sizes: np.ndarray, hashes: np.ndarray, cost: np.ndarray, percent:
         of, at = members(rows)
         codes = mix(hashes[at])
         whole = np.add.reduceat(codes, np.cumsum(sizes[rows]) - sizes[rows])
-        found += [(rows, mix(whole)), (rows[of], mix(whole[of] - codes))]
+        # A set too small to be similar to what is left of it without a shingle only equals others.
+        can_lose = 100 * (sizes[rows] - 1) >= percent * sizes[rows]
+        can_gain = 100 * sizes[rows] >= percent * (sizes[rows] + 1)
+        lost = can_lose[of]
+        found += [(rows[can_gain | can_lose], mix(whole)[can_gain | can_lose]), (rows[of][lost], mix(whole[of] - codes)[lost])]
     low, top = small + 1, (small + 1) * BAND_GROWTH
     while low <= partner.max(initial=0):
         # A set just below a band can be similar to one in it.
@@ -174,17 +186,13 @@ def _indexed(keyed: DataFrame, shingle: int, percent: int) -> DataFrame:
                     at = np.minimum(np.searchsorted(known, signed(hashes)), len(known) - 1)
                     cost = np.where(known[at] == signed(hashes), grades[at], 0).astype(np.uint8)
                 owner, signature = signatures(sizes, hashes, cost, percent)
-                key = part.column("key").to_numpy()
-                sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes), dtype=np.uint64)])
-                ends = np.cumsum(sizes)
-                whole = signed(mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)))
                 offsets = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(sizes)))])
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("key"),
                         part.column("doc_id"),
                         pa.array(sizes),
-                        pa.array(np.where(sizes > 0, whole, key)),
+                        pa.array(set_codes(sizes, hashes, part.column("key"))),
                         pa.ListArray.from_arrays(
                             pa.array(np.arange(len(sizes) + 1) * SKETCH_WORDS, pa.int32()),
                             pa.array(sketches(sizes, hashes).ravel()),
@@ -200,8 +208,10 @@ def _indexed(keyed: DataFrame, shingle: int, percent: int) -> DataFrame:
     )
 
 
-def _verified(pairs: DataFrame, keyed: DataFrame, sets: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The rows of the staged ``pairs`` (a, b) whose texts are similar.
+def verified_pairs(pairs: DataFrame, keyed: DataFrame, sets: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The rows of the staged ``pairs`` (a, b) of set codes whose texts are similar.
+
+    ``sets`` names the ``key`` of one text for the code of each set (``shingles``).
 
     Texts are large, so only those of sets in a pair are moved, one for each set.
     """
@@ -259,20 +269,20 @@ def _pair(a: str, b: str) -> list[Column]:
 
 def _links(keyed: DataFrame, rows: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Enough links (a, b) between different sets to connect all that similar pairs connect."""
-    index = rows.select("shingles", F.explode("signatures").alias("signature"))
+    # Both uses of the index read one shuffle of it.
+    distinct = staged(rows.where("size > 0").drop("doc_id").dropDuplicates(["shingles"]), "distinct-sets")
+    index = distinct.select("shingles", F.explode("signatures").alias("signature")).repartition("signature")
     shared = (
         index.groupBy("signature")
         .agg(F.min("shingles").alias("low"), F.max("shingles").alias("high"))
         .where("low <> high")
         .select("signature")
     )
-    met = staged(index.join(staged(shared, "shared"), "signature", "left_semi").distinct(), "all-meetings")
+    met = staged(index.join(shared.hint("merge"), "signature", "left_semi"), "all-meetings")
     # Sets without changes of their own meet others most often: they link a group of copies at once.
     degree = met.groupBy("shingles").agg(F.count(F.lit(1)).alias("degree"))
-    sets = rows.join(degree, "shingles").groupBy("shingles").agg(
-        F.min("key").alias("key"), F.first("degree").alias("degree"), F.first("size").alias("size"), F.first("sketch").alias("sketch")
-    )
-    sets = staged(sets, "meeting-sets")
+    sets = staged(distinct.join(degree, "shingles").select("shingles", "key", "degree", "size", "sketch"), "meeting-sets")
+    drop_staged(distinct)
     every, met = met, staged(_distinct_meetings(met), "meetings")
     drop_staged(every)
     described = sets.select("shingles", F.struct("degree", "shingles", "size", "sketch").alias("one"))
@@ -288,7 +298,7 @@ def _links(keyed: DataFrame, rows: DataFrame, shingle: int, percent: int) -> Dat
         .distinct()
     )
     first = staged(first, "central-pairs")
-    links = _verified(first, keyed, sets, shingle, percent)
+    links = verified_pairs(first, keyed, sets, shingle, percent)
     group = components(links).withColumnRenamed("node", "shingles")
     placed = met.join(group, "shingles", "left").withColumn("component", F.coalesce("component", "shingles"))
     placed = staged(placed, "placed")
@@ -309,12 +319,31 @@ def _links(keyed: DataFrame, rows: DataFrame, shingle: int, percent: int) -> Dat
         .join(first, ["a", "b"], "left_anti")
     )
     others = staged(others, "other-pairs")
-    links = links.union(_verified(others, keyed, sets, shingle, percent))
+    links = links.union(verified_pairs(others, keyed, sets, shingle, percent))
     for table in (first, others, placed, left, sets, met):
         drop_staged(table)
     return links
 
 
+def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """doc_id and text (null counts as empty), with a ``key`` that depends on both alone."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    return docs.select(F.xxhash64(F.col(id_col), text).alias("key"), F.col(id_col).alias("doc_id"), text.alias("text"))
+
+
+def groups_of(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Group of each document in ``rows`` (key, doc_id, size and code of its set), as ``links`` between sets connect them."""
+    group = components(links).withColumnRenamed("node", "shingles")
+    placed = staged(rows.join(group, "shingles", "left").withColumn("component", F.coalesce("component", "shingles")), "components")
+    smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return placed.join(smallest, "component").select(
+        "key",
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.when(F.col("size") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+    )
+
+
 def similar_groups(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -330,22 +359,11 @@ def similar_groups(
     are linked with nothing.  Equal sets count as linked.  ``key`` depends on id
     and text alone.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    keyed = docs.select(F.xxhash64(F.col(id_col), text).alias("key"), F.col(id_col).alias("doc_id"), text.alias("text"))
+    keyed = keyed_texts(docs, id_col, text_col)
     rows = staged(_indexed(keyed, shingle, percent), "sets")
-    group = components(_links(keyed, rows, shingle, percent)).withColumnRenamed("node", "shingles")
-    placed = staged(
-        rows.drop("signatures", "sketch").join(group, "shingles", "left").withColumn("component", F.coalesce("component", "shingles")),
-        "components",
-    )
+    found = groups_of(rows.select("key", "doc_id", "size", "shingles"), _links(keyed, rows, shingle, percent))
     drop_staged(rows)
-    smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return placed.join(smallest, "component").select(
-        "key",
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.when(F.col("size") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
-    )
+    return found
 
 
 def one_per_group(
