@@ -83,7 +83,11 @@ class Alignment:
         signs[place_b, width] = np.where(last_b, ord(";"), ord(","))
         tokens = np.cumsum(self.n_a + self.n_b)
         signs[tokens[self.n_a > 0] - 1, width] = 0
-        written = np.concatenate([[0], np.cumsum(np.count_nonzero(signs, axis=1))])[np.concatenate([[0], tokens])]
+        length = np.ones(len(signs), np.int64)
+        length[place_a] += np.count_nonzero(digits_a, axis=1)[self.a]
+        length[place_b] += np.count_nonzero(digits_b, axis=1)[self.b]
+        length[tokens[self.n_a > 0] - 1] -= 1
+        written = np.concatenate([[0], np.cumsum(length)])[np.concatenate([[0], tokens])]
         flat = signs[signs > 0].tobytes()
         return [flat[low:high] for low, high in zip(written, written[1:], strict=False)]
 
@@ -107,10 +111,12 @@ class Aligner:
         if not text:
             return [], []
         whole = " " + text
-        a = [i for part in segments(whole) for i in self.words.word_ids(part)]
         b = self.pieces.encode(text)
-        same = b"".join(map(self.bytes_a.__getitem__, a)) == b"".join(map(self.bytes_b.__getitem__, b)) == whole.encode()
-        return (a, b) if same else ([], [])
+        # Tokens of bytes always give them back; pieces stand for a text that may have been normalised.
+        if b"".join(map(self.bytes_b.__getitem__, b)) != whole.encode():
+            return [], []
+        first, *others = map(self.words.word_ids, segments(whole))
+        return [*first, *(i for part in others for i in part)] if others else first, b
 
     def align(self, texts: pa.Array) -> Alignment:
         """A text whose tokens don't give back its bytes has none."""
