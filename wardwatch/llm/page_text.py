@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -44,7 +45,12 @@ SIDE_WORDS = frozenset(
 TEXT_WORDS = frozenset("article body content entry main post story text".split())
 TAG_GROUPS = [frozenset(x.split()) for x in ("p", "h1 h2 h3 h4 h5 h6", "ul ol li dl dt dd", "table tbody tr td th", "div section", "header", "#text")]
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+# Every part is read once: what isn't closed runs to the end of the page.  Quotes delimit a value only behind an equals sign.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)"""
+    r"""((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?)*+)(?:>|\Z)""",
+    re.S,
+)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _WORD = re.compile(r"[a-z]+")
 
@@ -66,8 +72,11 @@ def page_nodes(page: str, until: frozenset[str] = frozenset()) -> list[Node]:
     """
     nodes, open_nodes, names = [Node("#root", -1)], [0], ["#root"]
     links, at, block = 0, 0, None
+    depths: defaultdict[str, list[int]] = defaultdict(list)
 
     def close(depth: int) -> None:
+        for name in names[depth:]:
+            depths[name].pop()
         del open_nodes[depth:], names[depth:]
 
     def add_text(text: str) -> None:
@@ -92,8 +101,8 @@ def page_nodes(page: str, until: frozenset[str] = frozenset()) -> list[Node]:
             continue
         block = None
         if end:
-            if tag in names:
-                close(len(names) - 1 - names[::-1].index(tag))
+            if depths[tag]:
+                close(depths[tag][-1])
             continue
         if tag in RAW:
             ending = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
@@ -102,16 +111,17 @@ def page_nodes(page: str, until: frozenset[str] = frozenset()) -> list[Node]:
         if tag in VOID:
             continue
         ended = ENDS.get(tag, ())
-        if "p" in names:
-            close(names.index("p"))
+        if depths["p"]:
+            close(depths["p"][0])
         elif names[-1] in ended:
             close(len(names) - 1)
             if names[-1] in ended:
                 close(len(names) - 1)
         words = frozenset(w for value in _NAMES.findall(attributes) for w in _WORD.findall(value.lower()))
         nodes.append(Node(tag, open_nodes[-1], words))
-        if tag in until and UNSEEN.isdisjoint(names):
+        if tag in until and not any(depths[name] for name in UNSEEN):
             return nodes
+        depths[tag].append(len(names))
         open_nodes.append(len(nodes) - 1)
         names.append(tag)
         links = 0
