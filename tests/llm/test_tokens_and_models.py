@@ -1,8 +1,10 @@
 """Token coding, packing, search, language and page text on small rows made up for the tests."""
 
 import os
+import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -11,7 +13,7 @@ from wardwatch.llm.byte_pairs import vocabulary_path
 from wardwatch.llm.exact_neighbours import best_matches
 from wardwatch.llm.language_kernel import languages
 from wardwatch.llm.packing import pack, packed_sequences
-from wardwatch.llm.page_text import article_labels, main_text, marks_article, page_nodes, trained
+from wardwatch.llm.page_text import article_labels, main_text, marks_article, node_features, page_nodes, trained
 from wardwatch.llm.word_transducer import decoded, encoded
 
 
@@ -130,3 +132,21 @@ def test_marked_pages_are_those_with_labels():
     pages += ["<svg><main>a</main></svg><article>b", "<mainly>a", "<head><title>t</title></head><ARTICLE class='x'>a</ARTICLE>b"]
     assert [marks_article(page) for page in pages] == [article_labels(page_nodes(page)) is not None for page in pages]
     assert sum(map(marks_article, pages)) == 3
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<a" * 500_000, "<a b='\"" * 150_000, "<!" * 400_000, "<div class=x>" * 60_000, "<li>x" * 60_000,
+        "<div>" * 60_000 + "x" + "</div>" * 60_000, "<p id = 'class=" * 70_000,
+    ],
+)
+def test_broken_pages_are_read_in_one_pass(page):
+    started = time.monotonic()
+    node_features(page_nodes(page))
+    assert time.monotonic() - started < 30
+
+
+def test_a_tag_without_an_end_hides_no_text_before_it():
+    texts = [x for node in page_nodes("<p title=it's>one</p><p id='a>b' \">two</p><a href=\"x>three") for x in node.parts if x]
+    assert texts == ["one", "two"]

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.llm.components import components
+from wardwatch.llm.frequent_rows import most_frequent
 from wardwatch.llm.word_hashes import chunks, mix, signed, words_of
 from wardwatch.sources.staging import drop_staged, staged
 
@@ -168,7 +169,9 @@ def frequent_shingles(keyed: DataFrame, shingle: int) -> tuple[np.ndarray, np.nd
                 yield pa.RecordBatch.from_pydict({"shingle": signed(hashes[often]), "n": n[often]})
 
     counts = keyed.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    rows = sorted((r["shingle"], r["n"]) for r in counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES).collect())
+    counts = staged(counts, "shingle-counts")
+    rows = sorted((r["shingle"], r["n"]) for r in most_frequent(counts, FREQUENT_SHINGLES).collect())
+    drop_staged(counts)
     hashes = np.array([h for h, _ in rows], np.int64)
     return hashes, np.array([min(254, n.bit_length()) for _, n in rows], np.uint8)
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from wardwatch.llm.byte_pairs import segments, vocabulary, vocabulary_path
+from wardwatch.llm.frequent_rows import most_frequent
 from wardwatch.llm.perfect_hash import PerfectHash
 from wardwatch.llm.word_hashes import chunks
 from wardwatch.sources.staging import drop_staged, staged
@@ -205,13 +206,7 @@ def _merged(pairs: np.ndarray, counts: np.ndarray, waiting: list[np.ndarray]) ->
 
 def frequent_pairs(counts: DataFrame, size: int) -> tuple[PerfectHash, np.ndarray, np.ndarray]:
     """Slots, counts and best marks of at most ``size`` pairs, those linked most often."""
-    level = F.length(F.bin("n"))
-    least, room = 64, size
-    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
-        if row["count"] > room:
-            break
-        least, room = row["level"], room - row["count"]
-    rows = counts.where(level >= least).toArrow()
+    rows = most_frequent(counts, size).toArrow()
     pairs, n, best = (rows.column(c).to_numpy() for c in ("pair", "n", "best"))
     table = PerfectHash(pairs.view(np.uint64))
     order = np.argsort(table.slots(pairs.view(np.uint64)))

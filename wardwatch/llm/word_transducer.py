@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.llm.byte_pairs import WORD_PATTERN, Vocabulary, segments, vocabulary, vocabulary_path
-from wardwatch.sources.staging import staged_file
+from wardwatch.llm.frequent_rows import most_frequent
+from wardwatch.sources.staging import drop_staged, staged, staged_file
 
 LEXICON_WORDS = 1 << 16
 CACHED_WORDS = 1 << 19
@@ -163,7 +164,7 @@ def _encoder(tokenizer_file: str, lexicon_file: str) -> Encoder:
 
 
 def frequent_words(docs: DataFrame, text_col: str = "text", size: int = LEXICON_WORDS) -> DataFrame:
-    """The ``size`` most frequent words of all texts with their counts; ties go to the smaller word."""
+    """Up to ``size`` words of all texts with their counts, the most frequent ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[str] = Counter()
@@ -183,13 +184,15 @@ def frequent_words(docs: DataFrame, text_col: str = "text", size: int = LEXICON_
             yield counted()
 
     words = docs.select(text_col).mapInArrow(count, "word string, n long").where(F.length("word") <= MAX_WORD_CHARS)
-    return words.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size)
+    return most_frequent(staged(words.groupBy("word").agg(F.sum("n").alias("n")), "word-counts"), size)
 
 
 def ship_lexicon(docs: DataFrame, text_col: str = "text", tokenizer_file: str | None = None) -> str:
     """Compile the frequent words of ``docs`` and ship the file to the executors; returns its name there."""
     spark, words = docs.sparkSession, vocabulary(vocabulary_path(tokenizer_file))
-    entries = {row["word"]: words.word_ids(row["word"]) for row in frequent_words(docs, text_col).collect()}
+    frequent = frequent_words(docs, text_col)
+    entries = {row["word"]: words.word_ids(row["word"]) for row in frequent.collect()}
+    drop_staged(frequent)
     path = staged_file(spark, compiled(entries), "lexicon")
     spark.sparkContext.addFile(path)
     return path.rsplit("/", 1)[-1]
