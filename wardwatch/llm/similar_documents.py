@@ -30,6 +30,7 @@ BAND_GROWTH = 4
 SKETCH_WORDS = 16
 FREQUENT_SHINGLES = 1 << 16
 FREQUENT_IN_CHUNK = 4
+PAIRED_BYTES = 1 << 20
 
 
 def max_difference(sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -221,7 +222,7 @@ def verified_pairs(pairs: DataFrame, keyed: DataFrame, sets: DataFrame, shingle:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch, "text_a"):
+            for part in chunks(batch, "text_a", PAIRED_BYTES):
                 (size_a, all_a), (size_b, all_b) = (shingle_sets(part.column(x), shingle) for x in ("text_a", "text_b"))
                 pair = np.concatenate([np.repeat(np.arange(len(size)), size) for size in (size_a, size_b)])
                 hashes = np.concatenate([all_a, all_b])
@@ -234,7 +235,7 @@ def verified_pairs(pairs: DataFrame, keyed: DataFrame, sets: DataFrame, shingle:
     members = pairs.select(F.explode(F.array("a", "b")).alias("shingles")).distinct()
     members = staged(sets.select("key", "shingles").join(members, "shingles"), "members")
     # A key stands for one text, so repeated rows are all that it can be shared by.
-    texts = keyed.select("key", "text").join(members, "key").dropDuplicates(["key"])
+    texts = keyed.select("key", "text").join(members.hint("merge"), "key").dropDuplicates(["key"])
     texts = staged(texts.select("shingles", "text"), "texts")
     a, b = (texts.select(F.col("shingles").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
     found = pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
