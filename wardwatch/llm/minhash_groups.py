@@ -21,14 +21,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wardwatch.llm.components import components
-from wardwatch.llm.similar_documents import PERCENT, groups_of, keyed_texts, set_codes, shingle_sets, verified_pairs
-from wardwatch.llm.word_hashes import chunks, mix, signed
+from wardwatch.llm.similar_documents import (
+    PERCENT,
+    groups_of,
+    keyed_texts,
+    may_be_similar,
+    set_codes,
+    shingle_sets,
+    sketches,
+    verified_pairs,
+)
+from wardwatch.llm.word_hashes import chunks, mix
 from wardwatch.sources.staging import drop_staged, staged
 
 SHINGLE_WORDS = 3
 COORDINATES = 64
 MISSED_AT_LIMIT = 1e-6
-# Four bits of each coordinate tell most unequal ones apart, 16 coordinates in a long.
+# Four bits of each coordinate tell most unequal ones apart; a long holds those of 16 coordinates.
 PER_SKETCH_WORD = 16
 
 
@@ -56,7 +65,7 @@ def minhashes(sizes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _signed_sets(keyed: DataFrame, shingle: int) -> DataFrame:
-    """key, doc_id, size and code of each text's set, its signature and a sketch of that."""
+    """key, doc_id, size, code and sketch of each text's set, its signature, and some bits of each coordinate."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,19 +73,19 @@ def _signed_sets(keyed: DataFrame, shingle: int) -> DataFrame:
                 sizes, hashes = shingle_sets(part.column("text"), shingle)
                 values = minhashes(sizes, hashes)
                 nibbles = (values & np.uint64(15)) << np.tile(np.arange(PER_SKETCH_WORD, dtype=np.uint64) * np.uint64(4), COORDINATES // PER_SKETCH_WORD)[:, None]
-                sketch = np.bitwise_or.reduce(nibbles.reshape(-1, PER_SKETCH_WORD, len(sizes)), axis=1)
+                bits = np.bitwise_or.reduce(nibbles.reshape(-1, PER_SKETCH_WORD, len(sizes)), axis=1)
                 rows = np.arange(len(sizes) + 1)
                 lists = [
-                    pa.ListArray.from_arrays(pa.array(rows * len(x), pa.int32()), pa.array(signed(np.ascontiguousarray(x.T).ravel())))
-                    for x in (values, sketch)
+                    pa.ListArray.from_arrays(pa.array(rows * len(x), pa.int32()), pa.array(np.ascontiguousarray(x.T).view(np.int64).ravel()))
+                    for x in (values, bits, sketches(sizes, hashes).T)
                 ]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("key"), part.column("doc_id"), pa.array(sizes), pa.array(set_codes(sizes, hashes, part.column("key"))), *lists],
-                    names=["key", "doc_id", "size", "shingles", "signature", "sketch"],
+                    names=["key", "doc_id", "size", "shingles", "signature", "bits", "sketch"],
                 )
 
     kind = keyed.schema["doc_id"].dataType.simpleString()
-    return keyed.mapInArrow(sign, f"key long, doc_id {kind}, size long, shingles long, signature array<long>, sketch array<long>")
+    return keyed.mapInArrow(sign, f"key long, doc_id {kind}, size long, shingles long, signature array<long>, bits array<long>, sketch array<long>")
 
 
 def rarest_posts(sets: DataFrame, matches: int) -> DataFrame:
@@ -99,15 +108,14 @@ def rarest_posts(sets: DataFrame, matches: int) -> DataFrame:
 
 
 def _may_match(a: str, b: str, matches: int, percent: int) -> Column:
-    """Whether sizes and sketches allow two sets to be similar and to agree in enough coordinates."""
-    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
+    """Whether two sets can agree in enough coordinates, and their sizes and sketches allow them to be similar."""
     unequal = F.lit(0)
     for i in range(COORDINATES // PER_SKETCH_WORD):
-        bits = F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])
+        bits = F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])
         bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2).bitwiseAND(F.lit(0x3333333333333333)))
         bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1).bitwiseAND(F.lit(0x1111111111111111)))
         unequal += F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
-    return (100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b)) & (unequal <= COORDINATES - matches)
+    return (unequal <= COORDINATES - matches) & may_be_similar(a, b, percent)
 
 
 def _pairs(met: DataFrame, matches: int, percent: int) -> DataFrame:
@@ -120,9 +128,9 @@ def _pairs(met: DataFrame, matches: int, percent: int) -> DataFrame:
 def _links(keyed: DataFrame, sets: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Enough links (a, b) between different sets to connect all that similar pairs connect."""
     matches = least_matches(percent)
-    described = sets.select("shingles", "size", "sketch")
+    described = sets.select("shingles", "size", "bits", "sketch")
     posts = rarest_posts(sets, matches).join(described, "shingles")
-    posts = staged(posts.select("post", "shingles", F.struct("popularity", "shingles", "size", "sketch").alias("one")), "posts")
+    posts = staged(posts.select("post", "shingles", F.struct("popularity", "shingles", "size", "bits", "sketch").alias("one")), "posts")
     # The original of many copies has their most popular values, so it links them at once.
     centre = posts.groupBy("post").agg(F.max("one").alias("other"))
     first = staged(_pairs(posts.join(centre, "post"), matches, percent), "central-pairs")

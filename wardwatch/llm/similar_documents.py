@@ -255,7 +255,7 @@ def _distinct_meetings(met: DataFrame) -> DataFrame:
     return met.join(sets.groupBy("x", "y", "n").agg(F.min("signature").alias("signature")), "signature", "left_semi")
 
 
-def _may_be_similar(a: str, b: str, percent: int) -> Column:
+def may_be_similar(a: str, b: str, percent: int) -> Column:
     """Whether sizes and sketches allow two sets, each a struct (shingles, size, sketch), to be similar."""
     size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
     differing = sum(
@@ -297,7 +297,7 @@ def _links(keyed: DataFrame, rows: DataFrame, shingle: int, percent: int) -> Dat
         .select("shingles", "centre")
         .distinct()
         .join(described, "shingles")
-        .where(_may_be_similar("one", "centre", percent))
+        .where(may_be_similar("one", "centre", percent))
         .select(*_pair("one", "centre"))
         .distinct()
     )
@@ -317,7 +317,7 @@ def _links(keyed: DataFrame, rows: DataFrame, shingle: int, percent: int) -> Dat
     others = (
         a.join(b, "signature")
         .where((F.col("a.shingles") < F.col("b.shingles")) & (F.col("component_a") != F.col("component_b")))
-        .where(_may_be_similar("a", "b", percent))
+        .where(may_be_similar("a", "b", percent))
         .select(*_pair("a", "b"))
         .distinct()
         .join(first, ["a", "b"], "left_anti")
