@@ -170,3 +170,30 @@ def test_raw_csv_rows_with_a_wrong_number_of_fields_fail(spark, row):
         f.write(f"subject_id,gender\n2,M\n{row}\n")
     with pytest.raises(Exception, match="(?i)malformed"):
         read_csv_table(spark, folder, PATIENTS_SCHEMA).collect()
+
+
+def test_raw_csv_names_may_hold_spaces_and_percent_signs(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/raw extracts"
+    os.mkdir(folder)
+    for i, (name, header) in enumerate([("part 1 of 50%.csv", "subject_id,gender"), ("part %20 2.csv", "gender,subject_id"), ("part 3.csv", "subject_id,gender")]):
+        with open(f"{folder}/{name}", "w") as f:
+            f.write(f"\n{header}\n{'F,' if i == 1 else ''}{i}{'' if i == 1 else ',F'}\n")
+    open(f"{folder}/empty.csv", "w").close()
+    rows = read_csv_table(spark, folder, PATIENTS_SCHEMA).orderBy("subject_id").collect()
+    assert [(r["subject_id"], r["gender"]) for r in rows] == [(0, "F"), (1, "F"), (2, "F")]
+
+
+def test_raw_csv_headers_take_as_many_jobs_for_many_files_as_for_few(spark):
+    def jobs(files):
+        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        for i in range(files):
+            with gzip.open(f"{folder}/{i}.csv.gz", "wt") as f:
+                f.write("subject_id,gender\n" + f"{i},F\n" * 20000)
+        spark.sparkContext.setJobGroup(folder, "reading headers")
+        rows = read_csv_table(spark, folder, PATIENTS_SCHEMA)
+        started = len(spark.sparkContext.statusTracker().getJobIdsForGroup(folder))
+        spark.sparkContext.setJobGroup("", "")
+        assert rows.count() == 20000 * files
+        return started
+
+    assert 0 < jobs(12) == jobs(2)

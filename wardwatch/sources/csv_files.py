@@ -8,8 +8,11 @@ asked to parse a zone-less timestamp directly).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from functools import reduce
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +36,29 @@ def _from_text(raw: Column, dtype: T.DataType) -> Column:
     return s.cast(dtype)
 
 
+def _files_by_first_line(spark: SparkSession, path: str) -> list[list[str]]:
+    """Files under ``path``, those with the same first line together, in the order of these lines.
+
+    One job reads the beginning of every file, each in a task of its own.  Files
+    without a line that holds text are left out.
+    """
+    # A session of its own, so that the caller's settings stay as they are.
+    one_task_a_file = spark.newSession()
+    for setting in ("maxPartitionBytes", "openCostInBytes"):
+        one_task_a_file.conf.set(f"spark.sql.files.{setting}", str(1 << 50))
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.slice(0, 1)
+                return
+
+    lines = one_task_a_file.read.text(path).select("_metadata.file_path", "value").where(F.trim("value") != "")
+    files = lines.mapInArrow(first, "file_path string, value string").groupBy("value").agg(F.sort_array(F.collect_list("file_path")))
+    # Listed names are URL-encoded.
+    return [[unquote(name) for name in names] for _, names in sorted(files.collect())]
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, keep_extra: bool = True) -> DataFrame:
     """Read CSV files with a header (a file, a folder or a glob) and apply ``schema`` by column name.
 
@@ -55,15 +81,12 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, keep_ex
         .option("nullValue", None)
         .option("emptyValue", "")
     )
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for file in reader.csv(path).inputFiles():
-        by_header.setdefault(tuple(reader.csv(file).columns), []).append(file)
-    raw = None
-    for files in by_header.values():
-        part = reader.csv(files)
-        raw = part if raw is None else raw.unionByName(part, allowMissingColumns=True)
-    if raw is None:
+    by_header = _files_by_first_line(spark, path)
+    if len(by_header) < 2:
         raw = reader.csv(path)
+    else:
+        parts = [reader.csv(files) for files in by_header]
+        raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     declared = {f.name: f.dataType for f in schema.fields}
     cols = []
     for f in schema.fields:
