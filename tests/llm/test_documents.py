@@ -12,7 +12,7 @@ from wardwatch.llm.minhash_groups import COORDINATES, minhash_groups, rarest_pos
 from wardwatch.llm.quality_rules import good_documents, quality_verdicts
 from wardwatch.llm.repeated_spans import with_unique_text, without_repeats
 from wardwatch.llm.secret_ownership import PLACEHOLDER, secret_spans, without_secrets
-from wardwatch.llm.similar_documents import one_per_group, signatures, similar_groups
+from wardwatch.llm.similar_documents import across_components, largest_components, one_per_group, signatures, similar_groups
 
 
 def words_of(text):
@@ -192,3 +192,13 @@ def test_posts_meet_every_pair_with_enough_matches(spark):
         lists.setdefault(row["post"], set()).add(row["shingles"])
     pairs = {(a, b) for a in range(60) for b in range(a) if (signatures_of[a] == signatures_of[b]).sum() >= 40}
     assert pairs and all(any({a, b} <= inside for inside in lists.values()) for a, b in pairs)
+
+
+def test_sets_are_only_paired_across_components_and_once(spark):
+    # Place 1: a large component and three others; place 2: two of equal size; place 3: one alone.
+    rows = [(1, f"s{i}", 7) for i in range(20)] + [(1, "t", 3), (1, "u", 9), (1, "v", 9), (1, "w", 5), (2, "t", 3), (2, "u", 9), (3, "t", 3), (3, "x", 3)]
+    placed = spark.createDataFrame(rows, "place int, one string, component long")
+    left = placed.join(largest_components(placed, "place"), "place")
+    found = [(r["place"], *sorted([r["one"], r["other"]])) for r in across_components(left, "place").collect()]
+    expected = {(p, *sorted([a, b])) for p, a, x in rows for q, b, y in rows if p == q and x != y}
+    assert len(found) == len(set(found)) and set(found) == expected

@@ -23,8 +23,10 @@ from pyspark.sql.window import Window
 from wardwatch.llm.components import components
 from wardwatch.llm.similar_documents import (
     PERCENT,
+    across_components,
     groups_of,
     keyed_texts,
+    largest_components,
     may_be_similar,
     set_codes,
     shingle_sets,
@@ -109,12 +111,10 @@ def rarest_posts(sets: DataFrame, matches: int) -> DataFrame:
 
 def _may_match(a: str, b: str, matches: int, percent: int) -> Column:
     """Whether two sets can agree in enough coordinates, and their sizes and sketches allow them to be similar."""
-    unequal = F.lit(0)
-    for i in range(COORDINATES // PER_SKETCH_WORD):
-        bits = F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2).bitwiseAND(F.lit(0x3333333333333333)))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1).bitwiseAND(F.lit(0x1111111111111111)))
-        unequal += F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+    bits = F.zip_with(F.col(f"{a}.bits"), F.col(f"{b}.bits"), lambda x, y: x.bitwiseXOR(y))
+    bits = F.transform(bits, lambda x: x.bitwiseOR(F.shiftrightunsigned(x, 2).bitwiseAND(F.lit(0x3333333333333333))))
+    bits = F.transform(bits, lambda x: x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x1111111111111111)))
+    unequal = F.aggregate(bits, F.lit(0), lambda n, x: n + F.bit_count(x))
     return (unequal <= COORDINATES - matches) & may_be_similar(a, b, percent)
 
 
@@ -137,12 +137,9 @@ def _links(keyed: DataFrame, sets: DataFrame, shingle: int, percent: int) -> Dat
     links = verified_pairs(first, keyed, sets, shingle, percent)
     group = components(links).withColumnRenamed("node", "shingles")
     placed = staged(posts.join(group, "shingles", "left").withColumn("component", F.coalesce("component", "shingles")), "placed-posts")
-    lists = placed.groupBy("post").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    left = placed.join(lists.where("low < high").select("post"), "post", "left_semi")
-    others = left.select("post", "one", "component").join(
-        left.select("post", F.col("one").alias("other"), F.col("component").alias("other_component")), "post"
-    )
-    others = staged(_pairs(others.where("component < other_component"), matches, percent).join(first, ["a", "b"], "left_anti"), "other-pairs")
+    left = placed.join(largest_components(placed, "post"), "post")
+    others = _pairs(across_components(left, "post"), matches, percent).join(first, ["a", "b"], "left_anti")
+    others = staged(others, "other-pairs")
     links = links.union(verified_pairs(others, keyed, sets, shingle, percent))
     for table in (first, others, placed, posts):
         drop_staged(table)

@@ -258,14 +258,33 @@ def _distinct_meetings(met: DataFrame) -> DataFrame:
 def may_be_similar(a: str, b: str, percent: int) -> Column:
     """Whether sizes and sketches allow two sets, each a struct (shingles, size, sketch), to be similar."""
     size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
-    differing = sum(
-        (F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0)
-    )
+    # Functions over the arrays keep the join's generated code short enough for the JVM to compile it.
+    bits = F.zip_with(F.col(f"{a}.sketch"), F.col(f"{b}.sketch"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(bits, F.lit(0), lambda n, x: n + x)
     return (100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b)) & (
         differing * (100 + percent) <= (100 - percent) * (size_a + size_b)
     )
 
 
+def largest_components(placed: DataFrame, place: str) -> DataFrame:
+    """The ``largest`` component of each ``place`` where sets of several components meet."""
+    sizes = placed.groupBy(place, "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy(place).agg(F.max(F.struct("n", "component")).alias("most"), F.count(F.lit(1)).alias("components"))
+    return largest.where("components > 1").select(place, F.col("most.component").alias("largest"))
+
+
+def across_components(rows: DataFrame, place: str) -> DataFrame:
+    """Pairs ``one`` and ``other`` of ``rows`` that meet in a ``place`` and are of different components, each pair once.
+
+    Sets of a place's largest component are never held against each other, so a
+    large group of copies costs in proportion to the sets that aren't in it.
+    """
+    few = rows.where("component <> largest").select(place, "one", "component")
+    every = rows.select(place, "largest", F.col("one").alias("other"), F.col("component").alias("other_component"))
+    once = (F.col("other_component") == F.col("largest")) | (F.col("component") < F.col("other_component"))
+    return few.join(every, place).where(once)
+
+
 def _pair(a: str, b: str) -> list[Column]:
     a, b = F.col(f"{a}.shingles"), F.col(f"{b}.shingles")
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
@@ -306,19 +325,12 @@ def _links(keyed: DataFrame, rows: DataFrame, shingle: int, percent: int) -> Dat
     group = components(links).withColumnRenamed("node", "shingles")
     placed = met.join(group, "shingles", "left").withColumn("component", F.coalesce("component", "shingles"))
     placed = staged(placed, "placed")
-    mixed = (
-        placed.groupBy("signature")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low <> high")
-        .select("signature")
-    )
-    left = staged(placed.join(mixed, "signature", "left_semi").join(described, "shingles"), "unlinked")
-    a, b = (left.select("signature", F.col("one").alias(x), F.col("component").alias(f"component_{x}")) for x in "ab")
+    left = placed.join(largest_components(placed, "signature"), "signature").join(described, "shingles")
+    left = staged(left, "unlinked")
     others = (
-        a.join(b, "signature")
-        .where((F.col("a.shingles") < F.col("b.shingles")) & (F.col("component_a") != F.col("component_b")))
-        .where(may_be_similar("a", "b", percent))
-        .select(*_pair("a", "b"))
+        across_components(left, "signature")
+        .where(may_be_similar("one", "other", percent))
+        .select(*_pair("one", "other"))
         .distinct()
         .join(first, ["a", "b"], "left_anti")
     )
