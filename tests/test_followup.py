@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from wardwatch.operators import followup, versions
+from wardwatch.operators import followup, timelines, versions
 from wardwatch.operators.cohorts import case_diagnoses
 from wardwatch.plans import batch
 from wardwatch.sources.tables import ADMISSIONS_SCHEMA, DIAGNOSES_SCHEMA, ICUSTAYS_SCHEMA, PATIENTS_SCHEMA
@@ -169,3 +169,69 @@ def test_empty_tables_give_no_groups(spark, data_dir, tmp_path, name):
         spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
     got = [tuple(r) for r in getattr(batch, name)(spark, str(tmp_path)).collect()]
     assert got == ([("total", None, 0, 0, 0, None, None)] if name == "case_incidence" else [])
+
+
+def with_death(row, hours):
+    return (*row[:4], h(hours), *row[5:])
+
+
+def test_discharges_at_night_and_returns_count_against_the_unit_left(spark):
+    rows = [
+        (1, 10, 1, "A", "A", h(0), h(12), None), (1, 10, 2, "A", "B", h(10), h(22), None),  # one episode, left B at 22:00
+        (1, 10, 3, "A", "A", h(60), h(79), None),  # back after 38 hours, left at 07:00
+        (2, 20, 4, "A", "A", h(0), h(30.9), None),  # left at 06:54
+        (3, 30, 5, "A", "A", h(0), h(9), None),  # died as the stay ended
+        (4, 40, 6, "A", None, h(0), h(9), None),
+    ]
+    icustays = spark.createDataFrame(rows, ICUSTAYS_SCHEMA)
+    admissions = spark.createDataFrame([with_death(admission(3, 30), 9), with_death(admission(1, 10), 90), admission(2, 20)], ADMISSIONS_SCHEMA)
+    got = followup.unit_discharge_quality(icustays.union(icustays), admissions.union(admissions)).collect()
+    assert {tuple(r) for r in got} == {("B", 1, 1, 1, 100.0, 100.0), ("A", 2, 1, 0, 50.0, 0.0), (None, 1, 0, 0, 0.0, 0.0)}
+
+
+def test_codes_are_judged_among_admissions_of_their_version(spark):
+    codes = {1: ["I469", "X"], 2: ["I462"], 3: ["X", "X"], 4: ["Y"], 5: [None]}
+    rows = [(1, hadm, 1, code, 10) for hadm, found in codes.items() for code in found] + [(1, 6, 1, "X", 9), (1, None, 1, "X", 10)]
+    got = followup.case_associated_diagnoses(spark.createDataFrame(rows, DIAGNOSES_SCHEMA)).collect()
+    # X: one case and one other with it, one case and two others without it.
+    assert {tuple(r) for r in got} == {(10, "X", 2, 1, 2.0), (10, "Y", 1, 0, 0.0), (9, "X", 1, 0, None)}
+
+
+def test_admissions_conflict_by_overlap_or_after_a_death(spark):
+    rows = [
+        admission(1, 10, 0, 2000), admission(1, 11, 1000, 1010), admission(1, 12, 1010, 1020), admission(1, 13, 2000, 2001),
+        with_death(admission(2, 20, 0, 50), 40), admission(2, 21, 45, 60), admission(2, 22, 900, None), admission(2, 23, 0, None),
+        admission(3, 31, 0, 9), admission(3, 30, 0, 5), admission(4, 40, 0, 5),
+    ]
+    got = timelines.conflicting_admissions(spark.createDataFrame(rows, ADMISSIONS_SCHEMA)).collect()
+    assert sorted(tuple(r) for r in got if r.subject_id != 2) == [(1, 10, 11, 10.0, False), (1, 10, 12, 10.0, False), (3, 30, 31, 5.0, False)]
+    assert {tuple(r) for r in got if r.subject_id == 2} == {(2, 20, 21, 5.0, True), (2, 20, 22, None, True)}
+
+
+def test_stays_are_linked_by_time_only_where_their_admission_is_unknown(spark):
+    admissions = spark.createDataFrame(
+        [admission(1, 10, 6, 2000), admission(1, 11, 100, 200), admission(1, 12, 3000, None), admission(2, 20, 0, 9)], ADMISSIONS_SCHEMA
+    )
+    icustays = stays(spark, [(1, 10, 5000, 5001), (1, None, 0, 1), (1, 99, 2000, 2001), (1, 20, 150, 151), (1, None, 3001, 3002), (1, None, -0.1, 1)])
+    got = timelines.linked_stays(icustays.union(icustays), admissions.union(admissions)).collect()
+    assert sorted((r.stay_id, r.link, r.linked_hadm_id) for r in got)[::2] == [
+        (0, "given", 10), (1, "repaired", 10), (2, "repaired", 10), (3, "ambiguous", None), (4, "none", None), (5, "none", None)
+    ]
+    assert len(got) == 12
+
+
+def test_a_stored_history_grows_by_new_versions_only(spark, tmp_path):
+    rows = [(1, 1, "a", None), (2, 1, "a", None), (3, 1, "b", 5), (4, 2, "x", 1), (5, 1, "a", None), (6, 2, "x", 1), (7, 3, None, None)]
+    deliveries = spark.createDataFrame(rows, "delivery_seq long, hadm_id long, place string, flag int")
+    want = {
+        (1, 1, 3, None, 1, "a", None), (2, 3, 5, "place,flag", 1, "b", 5), (3, 5, None, "place,flag", 1, "a", None),
+        (1, 4, None, None, 2, "x", 1), (1, 7, None, None, 3, None, None),
+    }
+    assert {tuple(r) for r in versions.version_history(deliveries).collect()} == want
+    path = str(tmp_path / "history")
+    versions.start_history(path, deliveries.where("delivery_seq <= 2"))
+    for low, high in ((3, 4), (5, 7), (1, 7), (2, 3)):  # the last two were applied before
+        versions.extend_history(path, deliveries.where(f"delivery_seq between {low} and {high}"))
+        if high == 7:
+            assert sorted(map(tuple, versions.read_history(spark, path).collect()), key=str) == sorted(want, key=str)
+    assert spark.read.parquet(path).count() == len(want)

@@ -33,6 +33,7 @@ ODD_NAMES = [
     "first_row_per_patient", "discrepancy_log", "case_cohort", "cohort_flow", "missingness_all_tables",
     "admission_quality_flags", "quality_rule_counts", "column_summary", "stay_gap_hours", "duplicate_admissions",
     "icu_readmissions", "discrepancy_resolution", "case_incidence", "missed_case_codes", "mortality_after_discharge",
+    "unit_discharge_quality", "case_associated_diagnoses", "conflicting_admissions", "stay_link_repair", "admission_history",
 ]
 
 

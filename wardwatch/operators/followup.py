@@ -18,30 +18,27 @@ from wardwatch.operators.versions import one_row_per_key
 RETURN_HOURS = 48
 HORIZON_DAYS = (30, 90, 365)
 
+# Hours of the clock between which a discharge counts as one at night.
+NIGHT_FROM, NIGHT_UNTIL = 22, 7
+
 # Characters that slip into codes by hand: spaces, tabs, line breaks and dots are dropped, letters become capitals.
 _SMALL = "abcdefghijklmnopqrstuvwxyz"
 _DROPPED = " \t\n\r."
 
 
-def icu_episodes(icustays: DataFrame, return_hours: float = RETURN_HOURS) -> DataFrame:
-    """Continuous times in intensive care within each admission, with returns marked.
-
-    Stays of one admission that overlap or touch, directly or through others, are
-    one episode: a stay opens a new one only if it starts after every earlier stay
-    has ended.  Stays without an admission, without an end or with an end before
-    their start can't be placed and are left out; a stay delivered several times
-    counts once.  One shuffle, on the admission, serves every step.
-    """
+def _episodes(icustays: DataFrame, return_hours: float) -> DataFrame:
+    """Episodes as ``icu_episodes`` describes them, with the unit of the stay that ended last."""
     timed = icustays.where(F.col("hadm_id").isNotNull() & (F.col("outtime") >= F.col("intime")))
     admission = Window.partitionBy("subject_id", "hadm_id")
     in_order = admission.orderBy("intime", "outtime", "stay_id")
     ended = F.max("outtime").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = timed.select("subject_id", "hadm_id", "stay_id", "intime", "outtime", ended.alias("ended")).withColumn(
-        "opens", F.when(F.col("ended") >= F.col("intime"), 0).otherwise(1)
-    )
+    opened = timed.select(
+        "subject_id", "hadm_id", "stay_id", "intime", "outtime", "last_careunit", ended.alias("ended")
+    ).withColumn("opens", F.when(F.col("ended") >= F.col("intime"), 0).otherwise(1))
     numbered = opened.withColumn("episode_no", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
     episodes = numbered.groupBy("subject_id", "hadm_id", "episode_no").agg(
-        F.min("intime").alias("start_time"), F.max("outtime").alias("end_time"), F.count_distinct("stay_id").alias("n_stays")
+        F.min("intime").alias("start_time"), F.max("outtime").alias("end_time"), F.count_distinct("stay_id").alias("n_stays"),
+        F.max(F.struct("outtime", "stay_id", "last_careunit"))["last_careunit"].alias("care_unit"),
     )
     gap = hours_between("start_time", F.lag("end_time").over(admission.orderBy("episode_no")))
     return episodes.withColumn("hours_since_previous", gap).withColumn(
@@ -49,6 +46,41 @@ def icu_episodes(icustays: DataFrame, return_hours: float = RETURN_HOURS) -> Dat
     )
 
 
+def icu_episodes(icustays: DataFrame, return_hours: float = RETURN_HOURS) -> DataFrame:
+    """Continuous times in intensive care within each admission, with returns marked.
+
+    Stays of one admission that overlap or touch, directly or through others, are
+    one episode: a stay opens a new one only if it starts after every earlier stay
+    has ended.  Stays without an admission, without an end or with an end before
+    their start can't be placed and are left out; a stay delivered several times
+    counts once.  One shuffle, on the admission, serves every step.
+    """
+    return _episodes(icustays, return_hours).drop("care_unit")
+
+
+def unit_discharge_quality(icustays: DataFrame, admissions: DataFrame, return_hours: float = RETURN_HOURS) -> DataFrame:
+    """Discharges from intensive care per unit, those at night and those followed by a return.
+
+    A patient who died by the end of an episode wasn't discharged.  A return counts
+    against the unit that let the patient go.
+    """
+    own = ["subject_id", "hadm_id"]
+    following = F.lead("readmission", 1, False).over(Window.partitionBy(*own).orderBy("episode_no"))
+    deaths = admissions.where(F.col("deathtime").isNotNull()).groupBy(*own).agg(F.min("deathtime").alias("died"))
+    left = _episodes(icustays, return_hours).withColumn("returned", following).join(deaths, own, "left")
+    hour = F.hour("end_time")
+    counts = left.where("died is null or died > end_time").groupBy("care_unit").agg(
+        F.count(F.lit(1)).alias("n_discharges"),
+        F.count_if((hour >= NIGHT_FROM) | (hour < NIGHT_UNTIL)).alias("n_night"),
+        F.count_if("returned").alias("n_returns"),
+    )
+    shares = [
+        rnd(F.lit(100.0) * F.col(part) / F.col("n_discharges"), 1).alias(name)
+        for part, name in (("n_night", "night_pct"), ("n_returns", "return_pct"))
+    ]
+    return counts.select("*", *shares)
+
+
 def query_resolution(deliveries: DataFrame, field: str = "discharge_location", key: str = "hadm_id") -> DataFrame:
     """Whether the query about a missing ``field`` was answered by a later delivery.
 
@@ -165,6 +197,29 @@ def missed_case_codes(diagnoses: DataFrame, codes: Mapping[int, Sequence[str]] =
     )
 
 
+def case_associated_diagnoses(diagnoses: DataFrame, codes: Mapping[int, Sequence[str]] = cohorts.CASE_CODES) -> DataFrame:
+    """How much more often each diagnosis accompanies a case than another admission.
+
+    A code is judged among the admissions that hold any row of its coding version,
+    as the others could not carry it.  ``odds_ratio`` is null where it would
+    divide by nothing.  Repeated rows count once.
+    """
+    coded = diagnoses.where(F.col("hadm_id").isNotNull() & F.col("icd_version").isNotNull())
+    cases = cohorts.case_diagnoses(diagnoses, codes).select("hadm_id", F.lit(True).alias("is_case")).distinct()
+    sizes = [F.count(F.lit(1)).alias("n_admissions"), F.count("is_case").alias("n_cases")]
+    carried = coded.where(F.col("icd_code").isNotNull() & ~F.coalesce(cohorts.code_match(codes), F.lit(False)))
+    per_code = carried.select("hadm_id", "icd_version", "icd_code").distinct().join(cases, "hadm_id", "left")
+    per_version = coded.select("hadm_id", "icd_version").distinct().join(cases, "hadm_id", "left")
+    totals = per_version.groupBy("icd_version").agg(*sizes).toDF("icd_version", "all_admissions", "all_cases")
+    with_code, others_with = F.col("n_cases"), F.col("n_admissions") - F.col("n_cases")
+    without_code = F.col("all_cases") - with_code
+    others_without = F.col("all_admissions") - F.col("all_cases") - others_with
+    odds = F.try_divide(with_code.cast("double") * others_without, others_with.cast("double") * without_code)
+    return per_code.groupBy("icd_version", "icd_code").agg(*sizes).join(totals, "icd_version").select(
+        "icd_version", "icd_code", "n_admissions", "n_cases", odds.alias("odds_ratio")
+    )
+
+
 def first_and_current(deliveries: DataFrame, columns: Sequence[str], key: str = "hadm_id") -> tuple[DataFrame, DataFrame]:
     """Each record as first delivered, and as delivered last."""
     order = F.col("delivery_seq")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardwatch.sources.staging import drop_staged, staged
@@ -128,6 +128,55 @@ def apply_deliveries(deliveries: DataFrame, path: str, key: str, order_col: str)
     return spark.read.schema(schema).parquet(path)
 
 
+def version_history(deliveries: DataFrame, key: str = "hadm_id", order_col: str = "delivery_seq") -> DataFrame:
+    """Every version of each record, with the deliveries between which it was valid.
+
+    A delivery is a new version if it differs in any column from the one just
+    before it; null equals null.  ``changed_columns`` names the columns that differ,
+    null for the first version.  Contents that return after a change are a new version.
+    """
+    columns = [c for c in deliveries.columns if c != order_col]
+    record = Window.partitionBy(key).orderBy(order_col)
+    before = F.lag(F.struct(*columns)).over(record)
+    changed = F.concat_ws(",", *[F.when(~F.col(c).eqNullSafe(F.col("before")[c]), F.lit(c)) for c in columns])
+    compared = deliveries.withColumn("before", before).withColumn(
+        "changed_columns", F.when(F.col("before").isNotNull(), changed)
+    )
+    return compared.where("changed_columns is null or changed_columns != ''").select(
+        F.row_number().over(record).cast("bigint").alias("version_no"),
+        F.col(order_col).alias("valid_from_seq"),
+        F.lead(order_col).over(record).alias("valid_to_seq"),
+        "changed_columns", *columns,
+    )
+
+
+def extend_history(path: str, deliveries: DataFrame, key: str = "hadm_id", order_col: str = "delivery_seq") -> None:
+    """Add the new versions among ``deliveries`` to the history stored at ``path``.
+
+    The stored table holds the versions' contents and first deliveries alone, so it
+    only ever grows: no stored row is changed when a later version ends it.
+    ``read_history`` adds the numbers, ends and changes.  Deliveries of one record must be
+    applied in their order; applying some again changes nothing.
+    """
+    stored = deliveries.sparkSession.read.schema(deliveries.schema).parquet(path)
+    touched = stored.join(deliveries.select(key).distinct(), key, "left_semi")
+    # A delivery that is stored already is the same in both, so either may stay.
+    both = touched.unionByName(deliveries).dropDuplicates([key, order_col])
+    versions = version_history(both, key, order_col).withColumnRenamed("valid_from_seq", order_col).select(deliveries.columns)
+    versions.join(touched.select(key, order_col), [key, order_col], "left_anti").select(deliveries.columns).write.mode("append").parquet(path)
+
+
+def start_history(path: str, deliveries: DataFrame, key: str = "hadm_id", order_col: str = "delivery_seq") -> None:
+    """Store the versions among the first ``deliveries`` at ``path``, in place of an earlier table there."""
+    versions = version_history(deliveries, key, order_col).withColumnRenamed("valid_from_seq", order_col)
+    versions.select(deliveries.columns).write.mode("overwrite").parquet(path)
+
+
+def read_history(spark: SparkSession, path: str, key: str = "hadm_id", order_col: str = "delivery_seq") -> DataFrame:
+    """The history stored at ``path``, as ``version_history`` returns it."""
+    return version_history(spark.read.parquet(path), key, order_col)
+
+
 def current_versions(df: DataFrame, key: str = "hadm_id") -> DataFrame:
     """Resolve each key to one current record, with the number of distinct versions.
 

@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.operators import cohorts, followup, outcomes, profiling, quality, reporting, risk, versions
+from wardwatch.operators import cohorts, followup, outcomes, profiling, quality, reporting, risk, timelines, versions
 from wardwatch.session import output_dir
 from wardwatch.sources.staging import staged
 from wardwatch.sources.tables import ADMISSIONS_SCHEMA, CLINICAL_TABLES, read_table, read_tables
@@ -437,6 +437,21 @@ def admissions_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None
     return versions.apply_deliveries(deliveries, path, "hadm_id", "delivery_year").drop("delivery_year")
 
 
+def admission_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of each admission record, kept in a stored table that later deliveries extend.
+
+    The first half of the delivery numbers starts the table and the second half is
+    applied to it as a later load.
+    """
+    path = f"{(out_dir or output_dir(spark)).rstrip('/')}/admission_history"
+    deliveries = read_table(spark, tables_dir, "admission_deliveries").select("delivery_seq", *ADMISSIONS_SCHEMA.fieldNames())
+    low, high = deliveries.agg(F.min("delivery_seq"), F.max("delivery_seq")).first()
+    middle = 0 if low is None else (low + high) // 2
+    versions.start_history(path, deliveries.where(F.col("delivery_seq") <= middle))
+    versions.extend_history(path, deliveries.where(F.col("delivery_seq") > middle))
+    return versions.read_history(spark, path)
+
+
 # --- follow-up ------------------------------------------------------------------------------
 
 
@@ -478,6 +493,30 @@ def audit_revision(spark: SparkSession, tables_dir: str) -> DataFrame:
     return followup.audit_revision(first, current)
 
 
+def unit_discharge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Night-time discharges and returns within 48 hours per intensive care unit."""
+    t = read_tables(spark, tables_dir, ("icustays", "admissions"))
+    return followup.unit_discharge_quality(t["icustays"], t["admissions"])
+
+
+def case_associated_diagnoses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much more often each diagnosis accompanies a cardiac arrest than another admission."""
+    return followup.case_associated_diagnoses(read_table(spark, tables_dir, "diagnoses"))
+
+
+def conflicting_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of admissions, as delivered last, that can't both be true of one patient."""
+    deliveries = read_table(spark, tables_dir, "admission_deliveries")
+    _, current = followup.first_and_current(deliveries, ["subject_id", "hadm_id", "admittime", "dischtime", "deathtime"])
+    return timelines.conflicting_admissions(current)
+
+
+def stay_link_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ICU stay with its admission, found by time where the stay names none of its patient."""
+    t = read_tables(spark, tables_dir, ("icustays", "admissions"))
+    return timelines.linked_stays(t["icustays"], t["admissions"])
+
+
 # --- report tables --------------------------------------------------------------------------
 
 
