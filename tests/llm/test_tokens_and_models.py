@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wardwatch.llm import packing, page_text
+from wardwatch.llm import exact_neighbours, packing, page_text
 from wardwatch.llm.byte_pairs import vocabulary_path
 from wardwatch.llm.exact_neighbours import best_matches
 from wardwatch.llm.language_kernel import languages
@@ -66,12 +66,15 @@ def test_groups_share_their_last_sequences(documents, monkeypatch):
     assert len({sequence for sequence, _ in places}) == 12
 
 
-def test_search_equals_brute_force(spark):
+@pytest.mark.parametrize("blocks", [(1024, 4096), (2, 9)])
+def test_search_equals_brute_force(spark, monkeypatch, blocks):
+    monkeypatch.setattr(exact_neighbours, "BLOCK_QUERIES", blocks[0])
+    monkeypatch.setattr(exact_neighbours, "BLOCK_VECTORS", blocks[1])
     random = np.random.default_rng(5)
-    vectors = random.normal(size=(300, 7))
+    vectors = random.normal(size=(300, 17))
     vectors[40:60] = vectors[3]
     rows = [(i, [float(x) for x in v], "x") for i, v in enumerate(vectors)]
-    odd = [(500, None, "x"), (501, [1.0, None] * 3, "x"), (502, [float("nan")] * 7, "x"), (None, [1.0] * 7, "x")]
+    odd = [(500, None, "x"), (501, [1.0, None] * 8, "x"), (502, [float("nan")] * 17, "x"), (None, [1.0] * 17, "x")]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, score string")
     whole = np.floor(256 * vectors).astype(int)
     want = []

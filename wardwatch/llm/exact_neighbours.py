@@ -1,11 +1,13 @@
-"""Exact top-k inner-product search with one threshold for all slices of the vectors.
-
-A vector is cut into slices of dimensions, and a score is the sum of its slice
-scores.  First every slice lists its own best vectors per query; their full
-scores give a cutoff that the true top k can't fall below.  A vector that reaches
-the cutoff must reach an equal share of it in at least one slice, so in the
-second pass only such entries are ranked.  Both passes add up the full score of
-every query and vector.  Queries and vectors meet in blocks of bounded size.
+"""Exact top-k inner-product search in three phases with one threshold per query.
+
+1. Each query meets a sixteenth of the vectors.  The best scores found there are
+   gathered, and the k-th of them is a cutoff that the true top k can't fall below.
+2. Each query meets all vectors, but only most of their components are multiplied.
+   What the others could add at most is known from their lengths; a vector that can't
+   reach the cutoff with it is done.
+3. The few others are scored in full and ranked.
+
+Queries and vectors meet in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ from pyspark.sql import functions as F
 
 from wardwatch.sources.staging import staged
 
-SLICES = 4
+# One of so many blocks is searched for the cutoff, so about that many times k entries per query reach the ranking.
+CUTOFF_STEP = 16
 BLOCK_QUERIES = 1024
 BLOCK_VECTORS = 4096
 ROWS_AT_ONCE = 128
@@ -42,12 +45,6 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     return out.astype(np.float64) if largest * largest * width < 2**52 else out
 
 
-def _scores(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    if a.dtype != b.dtype:
-        a, b = a.astype(np.int64), b.astype(np.int64)
-    return a @ b.T
-
-
 def _best(query: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
     """Positions of the k best entries of each query, ties to the smaller id."""
     order = np.lexsort((ids, -score, query))
@@ -55,32 +52,33 @@ def _best(query: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> np.n
     return order[np.arange(len(order)) - first < k]
 
 
-def _searcher(k: int, slices: int, with_cutoff: bool) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _searcher(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def search(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         found: list[tuple[np.ndarray, ...]] = []
         if queries.num_rows and vectors.num_rows:
             width = max(int(np.diff(t["vector"].combine_chunks().offsets.to_numpy()).max()) for t in (queries, vectors))
             wanted, rows = _matrix(queries["vector"], width), _matrix(vectors["vector"], width)
+            if wanted.dtype != rows.dtype:
+                wanted, rows = wanted.astype(np.int64), rows.astype(np.int64)
             query_ids, ids = queries["query_id"].to_numpy(), vectors["vec_id"].to_numpy()
-            parts = np.array_split(np.arange(width), max(1, min(slices, width)))
-            cutoff = queries["cutoff"].to_numpy(zero_copy_only=False).astype(float) if with_cutoff else None
+            cutoffs = queries["cutoff"].to_numpy(zero_copy_only=False).astype(float)
+            # Without a cutoff, scores are complete at once and the block's own k-th best takes its place.
+            most = width if np.isnan(cutoffs).any() else width - width // 8
+            lengths = [np.linalg.norm(m[:, most:].astype(float), axis=1) for m in (wanted, rows)]
             for low in range(0, len(wanted), ROWS_AT_ONCE):
                 some = slice(low, low + ROWS_AT_ONCE)
                 own = query_ids[some, None] == ids
-                kept = np.zeros(own.shape, bool)
-                total = np.zeros(own.shape, np.int64)
-                for part in parts:
-                    score = _scores(wanted[some, part], rows[:, part])
-                    total += score.astype(np.int64)
-                    if with_cutoff:
-                        # A query without a cutoff had too few entries: all of them are collected.
-                        kept |= ~(score < cutoff[some, None] / len(parts))
-                    else:
-                        score = np.where(own, np.iinfo(np.int64).min / 2, score)
-                        best = np.argpartition(-score, min(k, len(ids)) - 1, axis=1)[:, :k]
-                        np.put_along_axis(kept, best, True, axis=1)
-                query, at = np.nonzero(kept & ~own)
-                score = total[query, at]
+                partial = wanted[some, :most] @ rows[:, :most].T
+                cutoff = cutoffs[some, None]
+                if most == width:
+                    others = np.where(own, -np.inf, partial)
+                    local = np.partition(others, -min(k, len(ids)), axis=1)[:, [-min(k, len(ids))]]
+                    cutoff = np.fmax(cutoff, local)
+                # The margin covers rounding; scores are whole numbers.
+                reach = partial + lengths[0][some, None] * lengths[1] * (1 + 1e-9) + 0.5
+                query, at = np.nonzero((reach >= cutoff - 1e-12 * np.abs(cutoff)) & ~own)
+                rest = np.einsum("ij,ij->i", wanted[low + query, most:], rows[at, most:])
+                score = partial[query, at].astype(np.int64) + rest.astype(np.int64)
                 best = _best(query, ids[at], score, k)
                 found.append((query_ids[low + query[best]], ids[at[best]], score[best]))
         columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [np.empty(0, np.int64)] * 3
@@ -89,11 +87,11 @@ def _searcher(k: int, slices: int, with_cutoff: bool) -> Callable[[pa.Table, pa.
     return search
 
 
-def _spread(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-    """Deal rows into blocks and send each block to every block of the other side."""
-    return rows.withColumn(own, F.floor(F.rand(7) * own_blocks)).withColumn(
-        other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_blocks - 1).cast("long")))
-    )
+def _meeting(rows: DataFrame, own: str, other: str, other_blocks: int, step: int) -> DataFrame:
+    """Send each block to the blocks of the other side whose number leaves the same remainder by ``step``."""
+    first = F.col(own) % step
+    partners = F.sequence(first, F.lit(other_blocks - 1).cast("long"), F.lit(step).cast("long"))
+    return rows.where(first < other_blocks).withColumn(other, F.explode(partners))
 
 
 def best_matches(
@@ -103,7 +101,6 @@ def best_matches(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     scale: int = 256,
-    slices: int = SLICES,
 ) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the highest inner product for each query: query_id, rank, vec_id, score.
 
@@ -122,18 +119,20 @@ def best_matches(
     queries = staged(clean(queries, "query_id").groupBy("query_id").agg(F.min("vector").alias("vector")), "queries")
     query_blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
     vector_blocks = max(1, -(-vectors.count() // BLOCK_VECTORS))
+    vectors = vectors.withColumn("v", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(vector_blocks)))
+    queries = queries.withColumn("q", F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)))
 
-    def scored(asked: DataFrame, with_cutoff: bool) -> DataFrame:
-        a = _spread(asked, "q", query_blocks, "v", vector_blocks).groupBy("q", "v")
-        b = _spread(vectors, "v", vector_blocks, "q", query_blocks).groupBy("q", "v")
-        return a.cogroup(b).applyInArrow(
-            lambda x, y: _searcher(k, slices, with_cutoff)(x, y), "query_id long, vec_id long, score long"
-        )
+    def scored(asked: DataFrame, step: int) -> DataFrame:
+        a = _meeting(asked, "q", "v", vector_blocks, step).groupBy("q", "v")
+        b = _meeting(vectors, "v", "q", query_blocks, step).groupBy("q", "v")
+        search = _searcher(k)
+        return a.cogroup(b).applyInArrow(lambda x, y: search(x, y), "query_id long, vec_id long, score long")
 
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    local = scored(queries, False).withColumn("rank", F.row_number().over(by_score))
-    cutoffs = local.where(F.col("rank") == k).select("query_id", F.col("score").alias("cutoff"))
-    entries = scored(queries.join(cutoffs, "query_id", "left"), True)
+    gathered = scored(queries.withColumn("cutoff", F.lit(None).cast("long")), min(CUTOFF_STEP, vector_blocks))
+    ranks = gathered.withColumn("rank", F.row_number().over(by_score))
+    cutoffs = ranks.where(F.col("rank") == k).select("query_id", F.col("score").alias("cutoff"))
+    entries = scored(queries.join(cutoffs, "query_id", "left"), 1)
     ranked = entries.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
