@@ -71,20 +71,25 @@ def test_one_document_per_group_stays(documents, prose):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(i for i, (_, g) in groups.items() if i == g)
 
 
-def test_repeated_windows_equal_brute_force(documents, prose):
-    texts = prose + [prose[0]]
+def without_repeats_by_hand(texts, window):
     counts = Counter()
     for text in texts:
         words = words_of(text)
-        counts.update(tuple(words[i : i + 35]) for i in range(len(words) - 34))
+        counts.update(tuple(words[i : i + window]) for i in range(len(words) - window + 1))
     want = {}
     for doc_id, text in enumerate(texts):
         words = words_of(text)
         gone = set()
-        for i in range(len(words) - 34):
-            if counts[tuple(words[i : i + 35])] > 1:
-                gone.update(range(i, i + 35))
+        for i in range(len(words) - window + 1):
+            if counts[tuple(words[i : i + window])] > 1:
+                gone.update(range(i, i + window))
         want[doc_id] = (len(words), len(gone), " ".join(w for i, w in enumerate(words) if i not in gone))
+    return want
+
+
+def test_repeated_windows_equal_brute_force(documents, prose):
+    texts = prose + [prose[0]]
+    want = without_repeats_by_hand(texts, 35)
     docs = documents(texts)
     rows = without_repeats(docs).collect()
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept"]) for r in rows} == want
@@ -92,6 +97,17 @@ def test_repeated_windows_equal_brute_force(documents, prose):
     assert cut[2] == want[2][2] and cut[4] == texts[4] and cut[9] is None
 
 
+def test_branching_and_looping_passages_equal_brute_force(documents):
+    # Made-up texts of few words, which branch everywhere, and pieces of one long text, which rarely do.
+    random = np.random.default_rng(3)
+    source = [f"w{i}" for i in random.integers(0, 5000, 2000)]
+    texts = [" ".join(random.choice(["a", "b", "c"], size)) for size in random.integers(0, 60, 60)]
+    texts += [" ".join(source[i : i + size]) for i, size in zip(random.integers(0, 1900, 40), random.integers(5, 400, 40), strict=True)]
+    texts += ["a b " * 50, " ".join(source)] + [" ".join([*source[500:700], "x", *source[701:900]])] * 3
+    rows = without_repeats(documents(texts), window=9, edge=3).collect()
+    assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept"]) for r in rows} == without_repeats_by_hand(texts, 9)
+
+
 def test_quality_metrics_and_hosts(documents, prose):
     repeated = "one two three four five six seven eight " * 5
     docs = documents([*prose, repeated, "a # b\n\na # b\n c"])

@@ -1,11 +1,18 @@
 """Removal of long word sequences that occur more than once in the corpus.
 
-Windows are grouped by minimisers: every window of a text is led by the run of a
-few words with the smallest hash in it, and neighbouring windows with the same
-leader are one path.  Where a leader has one path only, the whole path repeats.
-Where it has several, one occurrence of each path is looked up in its source and
-its windows are compared one by one.  Most of a repeated passage is so settled
-by a few rows instead of one per window.
+The windows of all texts form a De Bruijn graph: each leads to the one that starts
+a word later.  It is built and compacted in two steps, so that a repeated passage
+costs a few rows instead of one per word.
+
+- Within a text, neighbouring windows led by the same run of a few words (the one
+  with the smallest hash in them) are one path at once.
+- Across texts, a repeated path is joined to the one before it where neither has
+  another neighbour anywhere.  Such paths stand side by side wherever they occur, so
+  they are found side by side at the place where each was first seen.
+
+All windows of a repeated path repeat.  A path that occurs once can still share
+windows with others of the same leader: those are read at their source and compared
+one by one.
 """
 
 from __future__ import annotations
@@ -15,15 +22,21 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardwatch.llm.frequent_rows import most_frequent
 from wardwatch.llm.word_hashes import Words, chunks, signed, words_of
 from wardwatch.sources.staging import drop_staged, staged
 
 WINDOW_WORDS = 35
 EDGE_WORDS = 8
 
+# The most frequent leaders and paths, at most so many, are each split over this many parts of a join.
+HOT_KEYS = 4096
+HOT_PARTS = 64
+ALL_WINDOWS = -1
+
 
 def leaders(hashes: np.ndarray, width: int) -> np.ndarray:
     """Position of the smallest value in each run of ``width`` values, the first one of equals."""
@@ -36,20 +49,26 @@ def leaders(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def _paths(words: Words, window: int, edge: int) -> dict[str, np.ndarray]:
-    """Paths of consecutive texts: text number, hashes of leader and path, first window and number of windows."""
+    """Paths of consecutive texts: text number, hashes of leader, path and the path before it, first window and number of windows.
+
+    ``inner`` is false for the first path of a text, which has none before it.
+    """
     starts = words.span_starts(window)
     if not len(starts):
-        return {name: np.empty(0, np.int64) for name in ("text", "leader", "path", "first", "windows")}
+        return {name: np.empty(0, np.int64) for name in ("text", "leader", "path", "before", "inner", "first", "windows")}
     edges = words.span_hashes(np.arange(len(words.hashes) - edge + 1), edge)
     lead = leaders(edges, window - edge + 1)[starts]
     text = words.text_of_word()[starts]
     begins = np.flatnonzero(np.concatenate([[True], (lead[1:] != lead[:-1]) | (text[1:] != text[:-1])]))
     windows = np.diff(np.append(begins, len(starts)))
     first, text = starts[begins], text[begins]
+    path = signed(words.span_hashes(first, windows + window - 1))
     return {
         "text": text,
         "leader": signed(edges[lead[begins]]),
-        "path": signed(words.span_hashes(first, windows + window - 1)),
+        "path": path,
+        "before": np.roll(path, 1),
+        "inner": np.concatenate([[False], text[1:] == text[:-1]]),
         "first": first - words.first[text],
         "windows": windows,
     }
@@ -65,13 +84,14 @@ def _corpus_paths(keyed: DataFrame, window: int, edge: int) -> DataFrame:
                         part.column("key").take(pa.array(found["text"])),
                         pa.array(found["leader"]),
                         pa.array(found["path"]),
+                        pa.array(found["before"], mask=~found["inner"].astype(bool)),
                         pa.array(found["first"].astype(np.int32)),
                         pa.array(found["windows"].astype(np.int32)),
                     ],
-                    names=["key", "leader", "path", "first", "windows"],
+                    names=["key", "leader", "path", "before", "first", "windows"],
                 )
 
-    return keyed.mapInArrow(cut, "key long, leader long, path long, first int, windows int")
+    return keyed.mapInArrow(cut, "key long, leader long, path long, before long, first int, windows int")
 
 
 def _branch_windows(keyed: DataFrame, branches: DataFrame, window: int) -> DataFrame:
@@ -99,46 +119,79 @@ def _branch_windows(keyed: DataFrame, branches: DataFrame, window: int) -> DataF
     )
 
 
+def _split_join(rows: DataFrame, found: DataFrame, on: str, spread: str, hot: DataFrame, how: str) -> DataFrame:
+    """Join ``rows`` to ``found`` by ``on``, dealing the rows of each ``hot`` key over several tasks by ``spread``."""
+    hot = F.broadcast(hot.select(on, F.lit(True).alias("hot")))
+    part = F.when(F.col("hot"), F.pmod(F.xxhash64(spread), F.lit(HOT_PARTS))).otherwise(F.lit(0).cast("long"))
+    parts = F.when(F.col("hot"), F.sequence(F.lit(0).cast("long"), F.lit(HOT_PARTS - 1).cast("long")))
+    dealt = rows.join(hot, on, "left").withColumn("part", part).drop("hot")
+    copied = found.join(hot, on, "left").withColumn("part", F.explode(F.coalesce(parts, F.array(F.lit(0).cast("long"))))).drop("hot")
+    return dealt.join(copied, [on, "part"], how).drop("part")
+
+
+def _compacted(paths: DataFrame) -> DataFrame:
+    """Repeated paths joined to nonbranching ones: hash of the first path, number of occurrences and of windows.
+
+    If a path always follows the same one and occurs as often, that one is always
+    followed by it.  Both then have their first occurrence in the same text, next to
+    each other.
+    """
+    source = Window.partitionBy("source.key").orderBy("source.first")
+    joined = (F.col("n_before") == F.col("n")) & (F.col("lowest_before") == F.col("highest_before"))
+    joined &= (F.lag("path").over(source) == F.col("lowest_before")) & (F.lag("n").over(source) == F.col("n"))
+    heads = paths.where("n > 1").withColumn("head", F.when(~F.coalesce(joined, F.lit(False)), F.col("path")))
+    heads = heads.withColumn("head", F.last("head", ignorenulls=True).over(source))
+    return heads.groupBy(F.col("head").alias("path")).agg(F.max("n").alias("n"), F.sum("source.windows").cast("int").alias("windows"))
+
+
 def repeated_windows(keyed: DataFrame, window: int = WINDOW_WORDS, edge: int = EDGE_WORDS) -> DataFrame:
-    """Runs of repeated windows per text: key and ``runs`` (first window, bits of the repeated ones after it).
+    """Runs of repeated windows per text: key and ``runs`` (first window, number of windows, bits of the repeated ones).
 
-    ``keyed`` has a ``key`` for each text, the same for the same text.
+    ``keyed`` has a ``key`` for each text, the same for the same text.  Bits of
+    ``ALL_WINDOWS`` stand for all windows of a run of any length.
     """
     if not edge < window <= edge + 62:
         raise ValueError(f"a window needs more than {edge} words and at most {edge + 62}")
     every = staged(_corpus_paths(keyed, window, edge), "paths")
-    known = every.groupBy("leader").count().where("count > 1").select("leader")
-    shared = staged(every.join(known, "leader", "left_semi"), "shared-paths")
+    known = staged(every.groupBy("leader").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared-leaders")
+    hot = most_frequent(known, HOT_KEYS)
+    shared = staged(_split_join(every, known.select("leader"), "leader", "key", hot, "left_semi"), "shared-paths")
     drop_staged(every)
     paths = shared.groupBy("leader", "path").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first", "windows")).alias("source")
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.struct("key", "first", "windows")).alias("source"),
+        F.count("before").alias("n_before"),
+        F.min("before").alias("lowest_before"),
+        F.max("before").alias("highest_before"),
     )
     paths = staged(paths, "distinct-paths")
-    branching = paths.groupBy("leader").count().where("count > 1").select("leader")
-    windows = staged(_branch_windows(keyed, paths.join(branching, "leader", "left_semi"), window), "branch-windows")
+
+    once = paths.where("n = 1").select("leader").distinct()
+    compared = _split_join(paths, once, "leader", "path", hot, "left_semi")
+    windows = staged(_branch_windows(keyed, compared, window), "branch-windows")
     repeated = windows.groupBy("window").agg(F.sum("n").alias("times")).where("times > 1").select("window")
     bits = (
-        windows.join(repeated, "window", "left_semi")
-        .select("path", "step")
-        .distinct()
+        windows.where("n = 1")
+        .join(repeated, "window", "left_semi")
         .groupBy("path")
         .agg(F.sum(F.expr("shiftleft(1L, step)")).alias("bits"))
     )
-    straight = paths.join(branching, "leader", "left_anti").select(
-        "path", F.expr("shiftleft(1L, source.windows) - 1").alias("bits")
-    )
-    return (
-        shared.join(bits.unionByName(straight), "path")
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("first", "bits")).alias("runs"))
-    )
+    single = paths.where("n = 1").join(bits, "path").select("source.key", "source.first", "source.windows", "bits")
+
+    compacted = staged(_compacted(paths), "compacted-paths")
+    occurrences = shared.select("path", "key", "first")
+    passages = _split_join(occurrences, compacted.drop("n"), "path", "key", most_frequent(compacted, HOT_KEYS), "inner")
+    runs = single.unionByName(passages.select("key", "first", "windows", F.lit(ALL_WINDOWS).cast("long").alias("bits")))
+    return runs.groupBy("key").agg(F.collect_list(F.struct("first", "windows", "bits")).alias("runs"))
 
 
-def _covered(count: int, first: np.ndarray, bits: np.ndarray, window: int) -> np.ndarray:
+def _covered(count: int, first: np.ndarray, windows: np.ndarray, bits: np.ndarray, window: int) -> np.ndarray:
     """Which words some repeated window covers."""
-    run, step = np.nonzero(bits[:, None] >> np.arange(window) & 1)
-    starts = first[run] + step
-    change = np.bincount(starts, minlength=count + 1) - np.bincount(starts + window, minlength=count + 1)
+    whole = bits == ALL_WINDOWS
+    run, step = np.nonzero(bits[~whole, None] >> np.arange(window) & 1)
+    starts = np.concatenate([first[whole], first[~whole][run] + step])
+    ends = np.concatenate([(first + windows)[whole] - 1, first[~whole][run] + step]) + window
+    change = np.bincount(starts, minlength=count + 1) - np.bincount(ends, minlength=count + 1)
     return np.cumsum(change[:-1]) > 0
 
 
@@ -156,17 +209,17 @@ def without_repeats(
     runs = staged(repeated_windows(rows.select("key", "text"), window, edge), "repeats")
 
     @F.pandas_udf("n_words long, n_removed long, kept string")
-    def cut(texts, firsts, bits):
+    def cut(texts, firsts, windows, bits):
         out = []
-        for text, first, repeated in zip(texts, firsts, bits, strict=True):
+        for text, first, length, repeated in zip(texts, firsts, windows, bits, strict=True):
             kept = words = text.encode().split()
             if first is not None:
-                covered = _covered(len(words), first, repeated, window)
+                covered = _covered(len(words), first, length, repeated, window)
                 kept = [word for word, gone in zip(words, covered.tolist(), strict=True) if not gone]
             out.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
         return pd.DataFrame(out, columns=["n_words", "n_removed", "kept"])
 
-    return rows.join(runs, "key", "left").select("row", cut("text", "runs.first", "runs.bits").alias("cut")).select("row.*", "cut.*")
+    return rows.join(runs, "key", "left").select("row", cut("text", "runs.first", "runs.windows", "runs.bits").alias("cut")).select("row.*", "cut.*")
 
 
 def with_unique_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
