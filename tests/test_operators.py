@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
 from wardwatch.functions.expressions import age_band, hours_between, rnd
-from wardwatch.operators import cohorts, outcomes, quality
-from wardwatch.operators.ordering import exact_quantiles, number_rows
+from wardwatch.operators import cohorts, ordering, outcomes, quality
+from wardwatch.operators.ordering import exact_quantiles, number_rows, running_total
 from wardwatch.sources.tables import ADMISSIONS_SCHEMA, DIAGNOSES_SCHEMA, ICUSTAYS_SCHEMA, PATIENTS_SCHEMA
 
 T0 = dt.datetime(2150, 1, 1, 0, 0)
@@ -174,6 +174,32 @@ def test_exact_quantiles_with_a_hot_group_and_value_across_few_slices(spark):
             assert got[g] == pytest.approx(q, abs=1e-12)
 
 
+def test_exact_quantiles_number_only_values_near_them(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    values = {"wide": rng.permutation(60_000) / 7, "tied": np.repeat(rng.permutation(300), 100) * 1.0, "few": np.arange(11.0)}
+    rows = [(g, float(v)) for g, column in values.items() for v in column]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    probs, names = [0.0, 0.25, 0.5, 1.0], ["low", "q1", "median", "high"]
+    want = {g: pytest.approx(tuple(np.quantile(column, probs)), abs=1e-9) for g, column in values.items()}
+    numbered = []
+
+    def counted(counts, *args, **options):
+        numbered.append(counts.count())
+        return running_total(counts, *args, **options)
+
+    monkeypatch.setattr(ordering, "running_total", counted)
+
+    def quantiles():
+        return {r.g: tuple(r[n] for n in names) for r in exact_quantiles(df, ["g"], "v", probs, names).collect()}
+
+    assert quantiles() == want
+    assert len(numbered) == 1 and numbered[0] < 1000
+    # Brackets that miss their quantiles leave the result exact.
+    monkeypatch.setattr(ordering.F, "percentile_approx", lambda column, edges, accuracy: F.array(*[F.max(F.lit(-1.0))] * len(edges)))
+    assert quantiles() == want
+    assert len(numbered) == 3
+
+
 def test_icu_cohort_and_patient_grain(spark):
     pats = spark.createDataFrame([(1, "F", 70, 2150, None), (2, "M", 30, 2150, None), (3, None, None, 2150, None)], PATIENTS_SCHEMA)
     adm = spark.createDataFrame(
