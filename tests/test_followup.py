@@ -163,6 +163,17 @@ def test_a_merge_rewrites_only_the_parts_it_touches(spark, tmp_path):
     assert {f for f in before if "part=1" in f} == {f for f in _files(path) if "part=1" in f}
 
 
+def test_deliveries_find_the_parts_they_replace_in_one_pass(spark, tmp_path, monkeypatch):
+    # Key 1 comes in parts 1, 2 and 4, key 2 in 1 and 4; rows without a key replace nothing.
+    rows = [(1, "a", 1), (2, "a", 1), (3, "a", 1), (None, "a", 1), (1, "b", 2), (None, "a", 2), (None, "a", 2), (4, "c", 3), (1, "d", 4), (2, "d", 4), (2, "e", 4)]
+    held, merge = [], versions.merge_into_table
+    monkeypatch.setattr(versions, "merge_into_table", lambda *args: (held.append(args[4]), merge(*args)))
+    got = versions.apply_deliveries(spark.createDataFrame(rows, "k long, v string, part int"), str(tmp_path / "target"), "k", "part")
+    want = [(None, "a", 1), (None, "a", 2), (1, "d", 4), (2, "d", 4), (3, "a", 1), (4, "c", 3)]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+    assert held == [{1}, set(), {1, 2}]
+
+
 @pytest.mark.parametrize("name", ["icu_readmissions", "discrepancy_resolution", "case_incidence", "missed_case_codes", "mortality_after_discharge"])
 def test_empty_tables_give_no_groups(spark, data_dir, tmp_path, name):
     for table in ("patients", "admissions", "admission_deliveries", "icustays", "diagnoses"):

@@ -83,24 +83,26 @@ def merge_deliveries(target: DataFrame, deliveries: DataFrame, key: str, order_c
     return merged.unionByName(unkeyed).unionByName(added)
 
 
-def merge_into_table(path: str, delivery: DataFrame, key: str, part: str) -> None:
+def merge_into_table(path: str, delivery: DataFrame, key: str, part: str, held: set | None = None) -> None:
     """Merge ``delivery`` by ``key`` into the Parquet table at ``path``, which is stored by column ``part``.
 
     A delivery of new keys alone is appended.  Otherwise the parts that its rows
     belong to, and those that hold earlier rows of its keys, are rewritten, and no
-    others; finding them reads the key column alone.  The merged rows are written in
+    others; finding them reads the key column alone, and is left out if the caller names
+    those parts in ``held``.  The merged rows are written in
     full before they replace anything, and merging the same delivery again changes
     nothing, so an interrupted merge can be repeated.
     """
-    target = delivery.sparkSession.read.schema(delivery.schema).parquet(path)
-    keys = delivery.select(F.col(key).alias("__key")).distinct()
-    held = {row[0] for row in target.join(keys, F.col(key).eqNullSafe(F.col("__key")), "left_semi").select(part).distinct().collect()}
+    stored = delivery.sparkSession.read.schema(delivery.schema)
+    if held is None:
+        keys = delivery.select(F.col(key).alias("__key")).distinct()
+        held = {row[0] for row in stored.parquet(path).join(keys, F.col(key).eqNullSafe(F.col("__key")), "left_semi").select(part).distinct().collect()}
     if not held:
-        merge_delivery(target.where(F.lit(False)), delivery, key).write.mode("append").partitionBy(part).parquet(path)
+        merge_delivery(delivery.where(F.lit(False)), delivery, key).write.mode("append").partitionBy(part).parquet(path)
         return
     touched = held | {row[0] for row in delivery.select(part).distinct().collect()}
     inside = F.col(part).isin([x for x in touched if x is not None]) | (F.col(part).isNull() & F.lit(None in touched))
-    merged = staged(merge_delivery(target.where(inside), delivery, key), "merged")
+    merged = staged(merge_delivery(stored.parquet(path).where(inside), delivery, key), "merged")
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
     filled = {row[0] for row in merged.select(part).distinct().collect()}
     for emptied in (x for x in touched if x is not None and x not in filled):
@@ -109,11 +111,24 @@ def merge_into_table(path: str, delivery: DataFrame, key: str, part: str) -> Non
     drop_staged(merged)
 
 
+def _parts_replaced(deliveries: DataFrame, key: str, order_col: str) -> dict[object, set]:
+    """For each delivery that brings keys again, the earlier deliveries that brought them last before it."""
+    keyed = deliveries.where(F.col(key).isNotNull() & F.col(order_col).isNotNull()).select(key, order_col)
+    again = keyed.groupBy(key).agg(F.min(order_col).alias("__first"), F.max(order_col).alias("__last")).where("__first < __last")
+    before = F.lag(order_col).over(Window.partitionBy(key).orderBy(order_col)).alias("__before")
+    steps = keyed.join(again, key, "left_semi").distinct().select(order_col, before).where("__before is not null").distinct()
+    found: dict[object, set] = {}
+    for order, earlier in steps.collect():
+        found.setdefault(order, set()).add(earlier)
+    return found
+
+
 def apply_deliveries(deliveries: DataFrame, path: str, key: str, order_col: str) -> DataFrame:
     """Store a table at ``path`` and merge every delivery into it, in ascending ``order_col``.
 
     Rows of equal ``order_col`` are one delivery.  A table of an earlier run at
-    ``path`` is replaced.
+    ``path`` is replaced.  The table starts empty, so one pass over the deliveries tells
+    which parts each of them will find its keys in; no merge searches the table for them.
     """
     spark = deliveries.sparkSession
     columns = [c for c in deliveries.columns if c != order_col]
@@ -122,8 +137,9 @@ def apply_deliveries(deliveries: DataFrame, path: str, key: str, order_col: str)
     orders = sorted(row[0] for row in apart.select(order_col).distinct().collect() if row[0] is not None)
     first, *later = [apart.where(F.col(order_col) == order) for order in orders] or [apart]
     merge_delivery(spark.createDataFrame([], schema), first, key).write.mode("overwrite").partitionBy(order_col).parquet(path)
-    for delivery in later:
-        merge_into_table(path, delivery, key, order_col)
+    replaced = _parts_replaced(apart, key, order_col) if later else {}
+    for order, delivery in zip(orders[1:], later, strict=True):
+        merge_into_table(path, delivery, key, order_col, replaced.get(order, set()))
     drop_staged(apart)
     return spark.read.schema(schema).parquet(path)
 

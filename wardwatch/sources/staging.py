@@ -33,7 +33,8 @@ def staged(frame: DataFrame, purpose: str, parts: Sequence[str] = ()) -> DataFra
     spark = frame.sparkSession
     path = scratch_dir(spark, purpose)
     if parts:
-        frame.repartition(*parts).write.partitionBy(*parts).parquet(path)
+        # Rebalancing spreads a large part over several tasks and files.
+        frame.hint("rebalance", *parts).write.partitionBy(*parts).parquet(path)
     else:
         frame.write.parquet(path)
     _written.append((spark, path))
