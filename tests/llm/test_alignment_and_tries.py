@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -73,6 +74,20 @@ def test_alignments_equal_brute_force(documents, prose, table_pairs):
     assert {r["row"]["doc_id"]: tuple(r)[1:] for r in rows} == expected_alignments(texts)
 
 
+def test_texts_are_read_and_encoded_once(spark, documents, prose):
+    seen = spark.sparkContext.accumulator(0)
+
+    def read(text):
+        seen.add(1)
+        return text
+
+    texts = [x for x in prose if x][:20]
+    docs = documents(texts).withColumn("text", F.udf(read, "string")("text"))
+    rows = aligned(docs, keep=["doc_id"]).collect()
+    assert sorted(tuple(r["row"]) for r in rows) == [(number,) for number in range(len(texts))]
+    assert seen.value == len(texts)
+
+
 def test_no_documents_have_no_alignments(documents):
     assert aligned(documents([])).collect() == []
     assert [tuple(r)[1:] for r in aligned(documents([None])).collect()] == [(0, 0, 0, 0, 0, 0, "")]

@@ -2,17 +2,18 @@
 
 Both tokenizers cut the same bytes, so the byte offsets where tokens end decide
 everything: tokens that overlap are linked, and offsets where both end cut the
-text into groups.  A first pass counts how often each pair of ids is linked.
+text into groups.  Texts are encoded once and their ids stored; a first pass over
+these counts how often each pair of ids is linked.
 Distinct pairs get slots by minimal perfect hashing; counts are dense vectors over
-those slots, added up in a tree of tasks.  A second pass aligns the documents again
-and looks their links up.
+those slots, added up in a tree of tasks.  A second pass aligns the stored ids
+again and looks their links up.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -24,7 +25,7 @@ from sentencepiece import SentencePieceProcessor
 from wardwatch.llm.byte_pairs import segments, vocabulary, vocabulary_path
 from wardwatch.llm.frequent_rows import most_frequent
 from wardwatch.llm.perfect_hash import PerfectHash
-from wardwatch.llm.word_hashes import chunks
+from wardwatch.llm.word_hashes import chunks, text_buffer
 from wardwatch.sources.staging import drop_staged, staged
 
 PIECES_FILE = "piece_bpe_32k.model"
@@ -34,6 +35,8 @@ PAIRS_IN_MEMORY = 1 << 22
 # Pairs are dealt by their piece, which can meet each id of the other tokenizer once.
 SHARDS = 256
 VECTORS_PER_TASK = 64
+# Packed ids of one tokenizer that are aligned at a time.
+PACKED_BYTES = 1 << 20
 
 
 def pieces_path(path: str | None = None) -> str:
@@ -47,12 +50,23 @@ def _digits(count: int) -> np.ndarray:
     return np.frombuffer(b"".join(str(i).encode().ljust(width, b"\0") for i in range(count)), np.uint8).reshape(count, width)
 
 
+def _id_type(size: int) -> np.dtype:
+    """The smallest type that holds the ids of ``size`` tokens."""
+    return np.min_scalar_type(size - 1)
+
+
+def _unpacked(packed: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a column of packed ids, and how many each row has."""
+    kind = _id_type(size)
+    data, offsets = text_buffer(packed)
+    return data[offsets[0] : offsets[-1]].view(kind).astype(np.int64), np.diff(offsets).astype(np.int64) // kind.itemsize
+
+
 class Alignment:
     """Tokens a and b of consecutive texts, and their links: a pair of tokens for each stretch that no token end cuts."""
 
-    def __init__(self, a: list[np.ndarray], b: list[np.ndarray], length_a: np.ndarray, length_b: np.ndarray):
-        self.n_a, self.n_b = (np.array([len(ids) for ids in side], np.int64) for side in (a, b))
-        self.a, self.b = (np.concatenate([np.empty(0, np.int64), *side]) for side in (a, b))
+    def __init__(self, a: pa.Array, b: pa.Array, length_a: np.ndarray, length_b: np.ndarray):
+        (self.a, self.n_a), (self.b, self.n_b) = (_unpacked(*x) for x in ((a, len(length_a)), (b, len(length_b))))
         ends_a, ends_b = np.cumsum(length_a[self.a]), np.cumsum(length_b[self.b])
         ends = np.zeros(int(ends_a[-1]) + 1 if len(ends_a) else 1, np.uint8)
         ends[ends_a] = 1
@@ -119,11 +133,14 @@ class Aligner:
         first, *others = map(self.words.word_ids, segments(whole))
         return [*first, *(i for part in others for i in part)] if others else first, b
 
-    def align(self, texts: pa.Array) -> Alignment:
-        """A text whose tokens don't give back its bytes has none."""
-        ids = [self._ids(text.as_py()) for text in texts]
-        a, b = ([np.array(side, np.int64) for side in sides] for sides in (zip(*ids, strict=True) if ids else ([], [])))
-        return Alignment(a, b, self.length_a, self.length_b)
+    def encode(self, texts: pa.Array) -> dict[str, pa.Array]:
+        """Packed ids ``a`` and ``b`` of each text; one whose tokens don't give back its bytes has none."""
+        types = [_id_type(len(known)) for known in (self.bytes_a, self.bytes_b)]
+        packed = [[np.array(ids, t).tobytes() for ids, t in zip(self._ids(text.as_py()), types, strict=True)] for text in texts]
+        return {name: pa.array([x[side] for x in packed], pa.binary()) for side, name in enumerate("ab")}
+
+    def align(self, ids: pa.RecordBatch) -> Alignment:
+        return Alignment(ids.column("a"), ids.column("b"), self.length_a, self.length_b)
 
     def pairs(self, found: Alignment) -> np.ndarray:
         """One number for the two ids of each link."""
@@ -140,7 +157,7 @@ def _pair_vector(keys: pa.Table) -> PerfectHash:
     return PerfectHash(np.unique(keys.column("pair").to_numpy()).view(np.uint64))
 
 
-def pair_counts(docs: DataFrame, byte_file: str, pieces_file: str) -> DataFrame:
+def pair_counts(encoded: DataFrame, byte_file: str, pieces_file: str) -> DataFrame:
     """``pair``, ``n`` (links that hold it in the corpus) and ``best`` (no other pair of its piece has more)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,8 +165,8 @@ def pair_counts(docs: DataFrame, byte_file: str, pieces_file: str) -> DataFrame:
         pairs, counts = np.empty(0, np.int64), np.empty(0, np.int64)
         waiting: list[np.ndarray] = []
         for batch in batches:
-            for part in chunks(batch):
-                waiting.append(aligner.pairs(aligner.align(part.column("text"))))
+            for part in chunks(batch, "a", PACKED_BYTES):
+                waiting.append(aligner.pairs(aligner.align(part)))
                 if sum(map(len, waiting)) > PAIRS_IN_MEMORY:
                     pairs, counts = _merged(pairs, counts, waiting)
                     if len(pairs) > PAIRS_IN_MEMORY:
@@ -159,7 +176,7 @@ def pair_counts(docs: DataFrame, byte_file: str, pieces_file: str) -> DataFrame:
         yield pa.RecordBatch.from_pydict({"pair": pairs, "n": counts})
 
     pieces = len(_aligner(byte_file, pieces_file).bytes_b)
-    counted = docs.select("text").mapInArrow(count, "pair long, n long")
+    counted = encoded.select("a", "b").mapInArrow(count, "pair long, n long")
     shard = (F.col("pair") % pieces % SHARDS).cast("int")
     counted = counted.select(shard.alias("shard"), F.spark_partition_id().alias("task"), "pair", "n")
     counted = staged(counted, "task-pairs")
@@ -219,8 +236,9 @@ def aligned(
     byte_file: str | None = None,
     pieces_file: str | None = None,
     table_pairs: int = TABLE_PAIRS,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
-    """``row`` (the whole row of ``docs``) with figures of its alignment.
+    """``row`` (the columns ``keep`` of ``docs``, by default all) with figures of its alignment.
 
     n_a and n_b: tokens; n_groups: stretches between offsets where both end;
     n_links: overlapping token pairs; n_best: links whose id pair is linked most
@@ -230,14 +248,24 @@ def aligned(
     empty or not given back byte by byte have no tokens: zeros and an empty digest.
     """
     byte_file, pieces_file = vocabulary_path(byte_file), pieces_path(pieces_file)
-    counts = pair_counts(docs.select(F.col(text_col).alias("text")), byte_file, pieces_file)
+    rows = docs.select(F.struct(*(keep or docs.columns)).alias("row"), F.col(text_col).alias("text"))
+    row_type = f"row {rows.schema['row'].dataType.simpleString()}"
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = _aligner(byte_file, pieces_file)
+        for batch in batches:
+            for part in chunks(batch):
+                yield pa.RecordBatch.from_pydict({"row": part.column("row"), **aligner.encode(part.column("text"))})
+
+    encoded = staged(rows.mapInArrow(encode, f"{row_type}, a binary, b binary"), "tokens")
+    counts = pair_counts(encoded, byte_file, pieces_file)
     shipped = docs.sparkSession.sparkContext.broadcast(frequent_pairs(counts, table_pairs))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, (table, n, best) = _aligner(byte_file, pieces_file), shipped.value
         for batch in batches:
-            for part in chunks(batch):
-                found = aligner.align(part.column("text"))
+            for part in chunks(batch, "a", PACKED_BYTES):
+                found = aligner.align(part)
                 pairs = aligner.pairs(found)
                 slots = table.slots(pairs.view(np.uint64))
                 known = slots >= 0
@@ -257,12 +285,12 @@ def aligned(
                     }
                 )
 
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"))
     figures = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string, rare array<long>"
     first = staged(
-        rows.mapInArrow(measure, f"row {rows.schema['row'].dataType.simpleString()}, {figures}").withColumn("at", F.monotonically_increasing_id()),
+        encoded.mapInArrow(measure, f"{row_type}, {figures}").withColumn("at", F.monotonically_increasing_id()),
         "alignments",
     )
+    drop_staged(encoded)
     # Pairs outside the table are looked up by a join; there are few such links, as these pairs are rare.
     rare = first.select("at", F.explode("rare").alias("pair")).join(counts, "pair").groupBy("at")
     rare = rare.agg(F.count_if("best").alias("more_best"), F.sum("n").alias("more_count"))
@@ -277,4 +305,4 @@ def aligned(
 def document_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alignment figures of every document of the ``documents`` table."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return aligned(docs).select("row.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    return aligned(docs, keep=["doc_id"]).select("row.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -105,8 +105,8 @@ class Words:
 
 
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """UTF-8 bytes and offsets of a string column; null counts as empty."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    """Bytes (UTF-8 of strings) and offsets of a string or binary column; null counts as empty."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     if not len(texts):
         return np.empty(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = texts.buffers()
