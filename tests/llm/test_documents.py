@@ -12,7 +12,14 @@ from wardwatch.llm.minhash_groups import COORDINATES, minhash_groups, rarest_pos
 from wardwatch.llm.quality_rules import good_documents, quality_verdicts
 from wardwatch.llm.repeated_spans import with_unique_text, without_repeats
 from wardwatch.llm.secret_ownership import PLACEHOLDER, secret_spans, without_secrets
-from wardwatch.llm.similar_documents import across_components, largest_components, one_per_group, signatures, similar_groups
+from wardwatch.llm.similar_documents import (
+    _meetings,
+    across_components,
+    largest_components,
+    one_per_group,
+    signatures,
+    similar_groups,
+)
 
 
 def words_of(text):
@@ -63,6 +70,13 @@ def test_small_sets_at_another_limit_equal_brute_force(documents, prose):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == expected_groups(texts, 5, 80)
 
 
+def test_sets_that_share_a_signature_are_found_with_one_shuffle(spark):
+    rows = [(1, [10, 11]), (2, [11, 12]), (3, [13]), (4, []), (5, None), (6, [14, 14]), (7, [11, None]), (8, [None])]
+    met = _meetings(spark.createDataFrame(rows, "shingles long, signatures array<long>"))
+    assert sorted(map(tuple, met.collect())) == [(11, 1), (11, 2), (11, 7)]
+    assert "ReusedExchange" in met._jdf.queryExecution().executedPlan().toString()
+
+
 def test_one_document_per_group_stays(documents, prose):
     docs = documents(prose)
     kept = one_per_group(docs)

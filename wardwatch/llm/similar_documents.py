op3_ngram_jaccard_join: find shared signatures with one shuffle of the index

Symptom: The join of similar documents shuffled the index of all set signatures twice, its largest table apart from the texts.
Evidence: On 0.10 GB of documents the step wrote 120 MB of shuffle, 60 for each use of the index; the optimizer had moved the semi join ahead of the repartitioning, so the two uses no longer matched.
Fix: Join the shared signatures, each of which occurs once, by an inner join; both uses then read the same shuffle, and a test checks that in the plan.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 992 -> 769 s, shuffle 3.83 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 3.32 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 508 -> 508 MB; at 6 GB of input CPU 9485 -> 5164 s, shuffle 63.07 -> 33.82 GB, spill 0.00 -> 0.00 GB, read 39.09 -> 34.24 GB, longest task 68 -> 55 s, peak JVM execution memory of a task 438 -> 438 MB; with hot keys, at 0.6 GB of input CPU 863 -> 1092 s, shuffle 1.05 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 64 -> 91 s, peak JVM execution memory of a task 219 -> 219 MB.

@@ -245,6 +245,20 @@ def verified_pairs(pairs: DataFrame, keyed: DataFrame, sets: DataFrame, shingle:
     return found
 
 
+def _meetings(sets: DataFrame) -> DataFrame:
+    """``signature`` and ``shingles`` of the different ``sets`` that share a signature with another."""
+    index = sets.select("shingles", F.explode("signatures").alias("signature")).repartition("signature")
+    shared = (
+        index.groupBy("signature")
+        .agg(F.min("shingles").alias("low"), F.max("shingles").alias("high"))
+        .where("low <> high")
+        .select("signature")
+    )
+    # Both uses of the index read one shuffle of it.  Spark would run a semi join ahead of the
+    # repartitioning and shuffle the index twice; ``shared`` names each signature once anyway.
+    return index.join(shared.hint("merge"), "signature").select("signature", "shingles")
+
+
 def _distinct_meetings(met: DataFrame) -> DataFrame:
     """``met`` (signature, shingles, size) with one signature of all those that bring the same sets together."""
     sets = met.groupBy("signature").agg(
@@ -292,16 +306,8 @@ def _pair(a: str, b: str) -> list[Column]:
 
 def _links(keyed: DataFrame, rows: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Enough links (a, b) between different sets to connect all that similar pairs connect."""
-    # Both uses of the index read one shuffle of it.
     distinct = staged(rows.where("size > 0").drop("doc_id").dropDuplicates(["shingles"]), "distinct-sets")
-    index = distinct.select("shingles", F.explode("signatures").alias("signature")).repartition("signature")
-    shared = (
-        index.groupBy("signature")
-        .agg(F.min("shingles").alias("low"), F.max("shingles").alias("high"))
-        .where("low <> high")
-        .select("signature")
-    )
-    met = staged(index.join(shared.hint("merge"), "signature", "left_semi"), "all-meetings")
+    met = staged(_meetings(distinct), "all-meetings")
     # Sets without changes of their own meet others most often: they link a group of copies at once.
     degree = met.groupBy("shingles").agg(F.count(F.lit(1)).alias("degree"))
     sets = staged(distinct.join(degree, "shingles").select("shingles", "key", "degree", "size", "sketch"), "meeting-sets")
