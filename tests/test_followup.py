@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from wardwatch.operators import followup, timelines, versions
 from wardwatch.operators.cohorts import case_diagnoses
@@ -137,6 +138,31 @@ def test_audit_counts_follow_a_corrected_admission(spark):
     }
 
 
+def test_versions_of_an_audit_share_one_reading_of_the_diagnoses(spark, tmp_path, monkeypatch):
+    deliveries = [(i, T0, *admission(1, 10, disch=30, place=place)) for i, place in enumerate([None, "HOME"])]
+    order = StructType([StructField("delivery_seq", LongType()), StructField("loaded_at", TimestampNTZType())])
+    # A repeated row and one without an admission count; rows without a code, version or case code don't.
+    diagnoses = [(1, 10, 1, "I469", 10), (1, 10, 1, "I469", 10), (1, None, 2, "4275", 9), (1, 10, 3, None, 10), (1, 10, 4, "I469", None), (1, 10, 5, "J18", 10)]
+    tables = {
+        "admission_deliveries": spark.createDataFrame(deliveries, StructType(order.fields + ADMISSIONS_SCHEMA.fields)),
+        "icustays": stays(spark, [(1, 10, 10, 20)]),
+        "patients": spark.createDataFrame([(1, "F", 70, 2150, None)], PATIENTS_SCHEMA),
+        "diagnoses": spark.createDataFrame(diagnoses, DIAGNOSES_SCHEMA),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    count, read = followup.audit_counts, []
+
+    def counted(admissions, **others):
+        read.append(others["diagnoses"].inputFiles())
+        return count(admissions, **others)
+
+    monkeypatch.setattr(followup, "audit_counts", counted)
+    got = {r.metric: tuple(r)[1:] for r in batch.audit_revision(spark, str(tmp_path)).collect()}
+    assert got["case_cohort_rows"] == (3, 3, 0) and got["medium_entries"] == (1, 0, -1)
+    assert len(read) == 2 and read[0] == read[1] and not any("diagnoses.parquet" in name for name in read[0])
+
+
 def _files(folder):
     return {os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
 
