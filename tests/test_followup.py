@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
@@ -272,3 +273,12 @@ def test_a_stored_history_grows_by_new_versions_only(spark, tmp_path):
         if high == 7:
             assert sorted(map(tuple, versions.read_history(spark, path).collect()), key=str) == sorted(want, key=str)
     assert spark.read.parquet(path).count() == len(want)
+
+
+def test_new_versions_are_found_with_one_shuffle_of_their_rows(spark):
+    rows = [(1, 1, "a"), (2, 1, "b"), (2, 1, "b"), (3, 1, "b"), (4, 2, None), (5, 2, None), (6, None, "c"), (7, None, "c"), (8, None, "d")]
+    deliveries = spark.createDataFrame(rows, "delivery_seq long, hadm_id long, place string")
+    found = versions.new_versions(deliveries.where("delivery_seq = 1"), deliveries)
+    assert sorted(map(tuple, found.collect())) == [(2, 1, "b"), (4, 2, None), (6, None, "c"), (8, None, "d")]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert re.search(r"hashpartitioning\(hadm_id#\w+, \d+\)", plan) and not re.search(r"hashpartitioning\(hadm_id#\w+, delivery_seq", plan)

@@ -166,6 +166,16 @@ def version_history(deliveries: DataFrame, key: str = "hadm_id", order_col: str
     )
 
 
+def new_versions(stored: DataFrame, deliveries: DataFrame, key: str = "hadm_id", order_col: str = "delivery_seq") -> DataFrame:
+    """The rows of ``deliveries`` that a history with the rows ``stored`` lacks."""
+    touched = stored.join(deliveries.select(key).distinct(), key, "left_semi")
+    # A delivery that is stored already is the same in both, so either may stay.  Dealt by key,
+    # the rows move once for both the removal of copies and the comparison in order.
+    both = touched.unionByName(deliveries).repartition(key).dropDuplicates([key, order_col])
+    versions = version_history(both, key, order_col).withColumnRenamed("valid_from_seq", order_col).select(deliveries.columns)
+    return versions.join(touched.select(key, order_col), [key, order_col], "left_anti").select(deliveries.columns)
+
+
 def extend_history(path: str, deliveries: DataFrame, key: str = "hadm_id", order_col: str = "delivery_seq") -> None:
     """Add the new versions among ``deliveries`` to the history stored at ``path``.
 
@@ -175,11 +185,7 @@ def extend_history(path: str, deliveries: DataFrame, key: str = "hadm_id", order
     applied in their order; applying some again changes nothing.
     """
     stored = deliveries.sparkSession.read.schema(deliveries.schema).parquet(path)
-    touched = stored.join(deliveries.select(key).distinct(), key, "left_semi")
-    # A delivery that is stored already is the same in both, so either may stay.
-    both = touched.unionByName(deliveries).dropDuplicates([key, order_col])
-    versions = version_history(both, key, order_col).withColumnRenamed("valid_from_seq", order_col).select(deliveries.columns)
-    versions.join(touched.select(key, order_col), [key, order_col], "left_anti").select(deliveries.columns).write.mode("append").parquet(path)
+    new_versions(stored, deliveries, key, order_col).write.mode("append").parquet(path)
 
 
 def start_history(path: str, deliveries: DataFrame, key: str = "hadm_id", order_col: str = "delivery_seq") -> None:
