@@ -16,9 +16,11 @@ from wardwatch.llm.similar_documents import (
     _meetings,
     across_components,
     largest_components,
+    long_sketches,
     one_per_group,
     signatures,
     similar_groups,
+    without_unlike_long_sets,
 )
 
 
@@ -63,6 +65,21 @@ def test_similar_sets_share_a_signature(percent):
                 assert (a.tolist() == b.tolist()) or set(signature[owner == 0]) & set(signature[owner == 1]), (size, more, other)
 
 
+def test_long_sketches_rule_out_only_unlike_sets(spark):
+    random = np.random.default_rng(4)
+    sizes = np.array([5000, 5000, 5000, 4300, 3900, 4300, 900, 1100, 0])
+    hashes = random.integers(1, 1 << 63, sizes.sum(), np.uint64)
+    first = np.cumsum(sizes) - sizes
+    # Set 1 shares 4,600 of its shingles with set 0 (85 %), sets 3 and 4 lie in it, set 7 holds set 6.
+    for at, of, n in ((1, 0, 4600), (3, 0, 4300), (4, 3, 3900), (7, 6, 900)):
+        hashes[first[at] : first[at] + n] = hashes[first[of] : first[of] + n]
+    rows = [(i, int(size), sketch) for i, (size, sketch) in enumerate(zip(sizes, long_sketches(sizes, hashes).to_pylist(), strict=True))]
+    sets = spark.createDataFrame(rows, "shingles long, size long, long_sketch array<long>")
+    pairs = [(0, 1), (0, 2), (0, 3), (3, 4), (2, 5), (4, 5), (6, 7), (6, 8)]
+    kept = without_unlike_long_sets(spark.createDataFrame(pairs, "a long, b long"), sets, 85)
+    assert sorted(map(tuple, kept.collect())) == [(0, 1), (0, 3), (3, 4), (6, 7), (6, 8)]
+
+
 def test_small_sets_at_another_limit_equal_brute_force(documents, prose):
     # Texts of which one holds the other with two words more: 8 of 10, 9 of 11 and 10 of 12 shingles.
     texts = prose + [" ".join(f"{size}s{i}" for i in range(n + 4)) for size in (8, 9, 10) for n in (size, size + 2)]

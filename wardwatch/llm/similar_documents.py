op3_ngram_jaccard_join: rule out unlike long texts before moving them

Symptom: The join of similar documents moved and compared the texts of many pairs of long documents that turned out to be unlike.
Evidence: On 0.51 GB the two comparisons shuffled 756 MB of paired texts. Sketches of 1,024 bits can't tell sets of several thousand shingles apart.
Fix: Give sets of more than 1,024 shingles a sketch with a bit or more for each shingle, and drop pairs by it before their texts are fetched. It never drops a similar pair.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 992 -> 769 s, shuffle 3.83 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 3.32 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 508 -> 508 MB; at 6 GB of input CPU 9485 -> 5164 s, shuffle 63.07 -> 33.82 GB, spill 0.00 -> 0.00 GB, read 39.09 -> 34.24 GB, longest task 68 -> 55 s, peak JVM execution memory of a task 438 -> 438 MB; with hot keys, at 0.6 GB of input CPU 863 -> 1092 s, shuffle 1.05 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 64 -> 91 s, peak JVM execution memory of a task 219 -> 219 MB.

@@ -156,6 +156,20 @@ def sketches(sizes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.concatenate(parts) if parts else np.empty((0, SKETCH_WORDS), np.int64)
 
 
+def long_sketches(sizes: np.ndarray, hashes: np.ndarray) -> pa.ListArray:
+    """Sketches with at least one bit for each shingle, of the sets that have too many for ``sketches`` to tell apart.
+
+    Other sets get an empty one.  The numbers of bits are powers of two.
+    """
+    bits = np.where(sizes > 64 * SKETCH_WORDS, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64), 0)
+    ends = np.cumsum(bits // 64)
+    inside = np.repeat(bits > 0, sizes)
+    bit = (hashes[inside] & (np.repeat(bits, sizes)[inside] - 1).astype(np.uint64)).astype(np.int64)
+    words = np.zeros(ends[-1] if len(ends) else 0, np.uint64)
+    np.bitwise_xor.at(words, np.repeat(ends - bits // 64, sizes)[inside] + bit // 64, np.uint64(1) << (bit % 64).astype(np.uint64))
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(signed(words)))
+
+
 def frequent_shingles(keyed: DataFrame, shingle: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles of the corpus, sorted, with a grade of 1 or more for their counts.
 
@@ -201,14 +215,16 @@ def _indexed(keyed: DataFrame, shingle: int, percent: int) -> DataFrame:
                             pa.array(np.arange(len(sizes) + 1) * SKETCH_WORDS, pa.int32()),
                             pa.array(sketches(sizes, hashes).ravel()),
                         ),
+                        long_sketches(sizes, hashes),
                         pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(signed(signature))),
                     ],
-                    names=["key", "doc_id", "size", "shingles", "sketch", "signatures"],
+                    names=["key", "doc_id", "size", "shingles", "sketch", "long_sketch", "signatures"],
                 )
 
     kind = keyed.schema["doc_id"].dataType.simpleString()
     return keyed.mapInArrow(
-        index, f"key long, doc_id {kind}, size long, shingles long, sketch array<long>, signatures array<long>"
+        index,
+        f"key long, doc_id {kind}, size long, shingles long, sketch array<long>, long_sketch array<long>, signatures array<long>",
     )
 
 
@@ -280,6 +296,24 @@ def may_be_similar(a: str, b: str, percent: int) -> Column:
     )
 
 
+def without_unlike_long_sets(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) of set codes that the long sketches in ``sets`` allow to be similar."""
+    for x in "ab":
+        pairs = pairs.join(sets.select(F.col("shingles").alias(x), F.struct("size", "long_sketch").alias(f"set_{x}")), x)
+    a, b = F.col("set_a.long_sketch"), F.col("set_b.long_sketch")
+    words = F.least(F.size(a), F.size(b))
+
+    def halved(sketch: Column) -> Column:
+        # The halves of a sketch together are the sketch of the same set with half the bits.
+        halves = F.zip_with(F.slice(sketch, F.lit(1), words), F.slice(sketch, words + 1, words), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(sketch) > words, halves).otherwise(sketch)
+
+    differing = F.aggregate(F.zip_with(halved(a), halved(b), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    unlike = differing * (100 + percent) > (100 - percent) * (F.col("set_a.size") + F.col("set_b.size"))
+    comparable = (words > 0) & (F.greatest(F.size(a), F.size(b)) <= 2 * words)
+    return pairs.where(~F.when(comparable, unlike).otherwise(False)).select("a", "b")
+
+
 def largest_components(placed: DataFrame, place: str) -> DataFrame:
     """The ``largest`` component of each ``place`` where sets of several components meet."""
     sizes = placed.groupBy(place, "component").agg(F.count(F.lit(1)).alias("n"))
@@ -310,7 +344,7 @@ def _links(keyed: DataFrame, rows: DataFrame, shingle: int, percent: int) -> Dat
     met = staged(_meetings(distinct), "all-meetings")
     # Sets without changes of their own meet others most often: they link a group of copies at once.
     degree = met.groupBy("shingles").agg(F.count(F.lit(1)).alias("degree"))
-    sets = staged(distinct.join(degree, "shingles").select("shingles", "key", "degree", "size", "sketch"), "meeting-sets")
+    sets = staged(distinct.join(degree, "shingles").select("shingles", "key", "degree", "size", "sketch", "long_sketch"), "meeting-sets")
     drop_staged(distinct)
     every, met = met, staged(_distinct_meetings(met), "meetings")
     drop_staged(every)
@@ -326,7 +360,7 @@ def _links(keyed: DataFrame, rows: DataFrame, shingle: int, percent: int) -> Dat
         .select(*_pair("one", "centre"))
         .distinct()
     )
-    first = staged(first, "central-pairs")
+    first = staged(without_unlike_long_sets(first, sets, percent), "central-pairs")
     links = verified_pairs(first, keyed, sets, shingle, percent)
     group = components(links).withColumnRenamed("node", "shingles")
     placed = met.join(group, "shingles", "left").withColumn("component", F.coalesce("component", "shingles"))
@@ -340,7 +374,7 @@ def _links(keyed: DataFrame, rows: DataFrame, shingle: int, percent: int) -> Dat
         .distinct()
         .join(first, ["a", "b"], "left_anti")
     )
-    others = staged(others, "other-pairs")
+    others = staged(without_unlike_long_sets(others, sets, percent), "other-pairs")
     links = links.union(verified_pairs(others, keyed, sets, shingle, percent))
     for table in (first, others, placed, left, sets, met):
         drop_staged(table)
